@@ -96,7 +96,7 @@ def fence_payload(c) -> Column:
     has_fence = F.locate("```", c) > 0
     # split with limit 3 returns [before, between, rest] when a fence exists;
     # a single fence leaves ``between`` as the tail of the text.
-    between = F.element_at(F.split(c, "```", 3), 2)
+    between = F.try_element_at(F.split(c, "```", 3), F.lit(2))
     picked = F.when(has_json, _after_first(c, "```json")).when(has_fence, between).otherwise(c)
     return strip_ws(picked)
 
@@ -104,4 +104,4 @@ def fence_payload(c) -> Column:
 def _after_first(c: Column, marker: str) -> Column:
     """Text after the first ``marker`` up to the next fence (or the end)."""
     tail = F.substring(c, F.locate(marker, c) + F.lit(len(marker)), F.lit(1 << 30))
-    return F.element_at(F.split(tail, "```", 2), 1)
+    return F.try_element_at(F.split(tail, "```", 2), F.lit(1))
