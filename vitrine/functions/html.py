@@ -15,6 +15,7 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vitrine.functions.columns import col_, strip_ws
 
@@ -27,7 +28,7 @@ _COMMENT = r"(?s)<!--.*?(?:-->|$)"
 _TAG = r"</?[A-Za-z!?/][^>]*>"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _unescape(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else html.unescape(t))
 
@@ -39,7 +40,7 @@ def decode_entities(c) -> Column:
     return F.when(c.contains("&"), _unescape(c)).otherwise(c)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _urljoin(bases: pd.Series, refs: pd.Series) -> pd.Series:
     return pd.Series(
         [None if r is None else (r if b is None else urljoin(b, r)) for b, r in zip(bases, refs)],

@@ -268,12 +268,13 @@ def analyze_cluster(products: DataFrame, cluster_id: int) -> DataFrame:
 # Top-k
 
 
+# Sort column and direction of each top-picks ordering.
 _SORTS = {
-    "score": F.col("ml_score").desc(),
-    "price_up": F.col("current_price").asc(),
-    "price_down": F.col("current_price").desc(),
-    "rating": F.col("rating_avg").desc(),
-    "reviews": F.col("reviews_count").desc(),
+    "score": ("ml_score", False),
+    "price_up": ("current_price", True),
+    "price_down": ("current_price", False),
+    "rating": ("rating_avg", False),
+    "reviews": ("reviews_count", False),
 }
 
 
@@ -281,8 +282,10 @@ def top_picks(rows: DataFrame, by: str = "score", n: int = 9) -> DataFrame:
     """The first ``n`` rows by a chosen sort (ties by product id), ranked."""
     if by not in _SORTS:
         raise ValueError(f"unknown sort {by!r}; one of {sorted(_SORTS)}")
-    top = rows.orderBy(_SORTS[by], F.col("product_id")).limit(int(n))
-    w = Window.orderBy(_SORTS[by], F.col("product_id"))
+    column, ascending = _SORTS[by]
+    key = F.col(column).asc() if ascending else F.col(column).desc()
+    top = rows.orderBy(key, F.col("product_id")).limit(int(n))
+    w = Window.orderBy(key, F.col("product_id"))
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "product_id", "product_name", "brand", "ml_score", "current_price", "rating_avg",

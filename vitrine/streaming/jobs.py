@@ -14,15 +14,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from vitrine import schemas
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
 from vitrine.streaming.upserts import latest_by_key, read_deltas, write_delta
 
-ENRICH_SCHEMA = schemas.PRODUCTS.__class__(
-    [f for f in schemas.PRODUCTS.fields if f.name in en.ENRICH_COLUMNS]
-)
+ENRICH_SCHEMA = StructType([f for f in schemas.PRODUCTS.fields if f.name in en.ENRICH_COLUMNS])
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
@@ -127,9 +126,9 @@ RECORD_STREAM_COLUMNS = [
     "product_url", "external_product_id", "shop_id", "brand", "product_name", "description_raw",
     "current_price", "stock_status", "image_url_main",
 ]
-_RECORD_SCHEMA = schemas.PRODUCTS.__class__(
+_RECORD_SCHEMA = StructType(
     [f for f in schemas.PRODUCTS.fields if f.name in RECORD_STREAM_COLUMNS]
-    + [schemas.PRODUCTS.__class__.fromDDL("present boolean").fields[0]]
+    + [StructField("present", BooleanType(), True)]
 )
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def delta_path(sink: str, batch_id: int) -> str:
@@ -23,7 +23,7 @@ def write_delta(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def read_deltas(spark: SparkSession, sink: str, schema: StructType, upto: int | None = None) -> DataFrame:
     """All delta rows with their ``batch_id`` (optionally up to a batch)."""
-    full = StructType(list(schema.fields) + [StructType.fromDDL("batch_id bigint").fields[0]])
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
     try:
         df = spark.read.schema(full).option("basePath", sink).parquet(os.path.join(sink, "batch_id=*"))
     except AnalysisException:
