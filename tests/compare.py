@@ -16,7 +16,10 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    # Object columns keep SQL NULL (None) apart from a NaN value.
+    return pd.DataFrame(cur.fetchall(), columns=columns, dtype=object)
 
 
 def _norm(v):
