@@ -28,9 +28,17 @@ _COMMENT = r"(?s)<!--.*?(?:-->|$)"
 _TAG = r"</?[A-Za-z!?/][^>]*>"
 
 
-@F.pandas_udf(StringType())
-def _unescape(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else html.unescape(t))
+def _make_unescape():
+    def unescape(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else html.unescape(t))
+
+    # Declared non-deterministic only so that the optimizer neither duplicates
+    # the call nor pushes filters on its output below it: each row is decoded
+    # once. Built in a closure so executors receive the function itself.
+    return F.pandas_udf(unescape, StringType()).asNondeterministic()
+
+
+_unescape = _make_unescape()
 
 
 def decode_entities(c) -> Column:
@@ -40,12 +48,17 @@ def decode_entities(c) -> Column:
     return F.when(c.contains("&"), _unescape(c)).otherwise(c)
 
 
-@F.pandas_udf(StringType())
-def _urljoin(bases: pd.Series, refs: pd.Series) -> pd.Series:
-    return pd.Series(
-        [None if r is None else (r if b is None else urljoin(b, r)) for b, r in zip(bases, refs)],
-        dtype=object,
-    )
+def _make_urljoin():
+    def join(bases: pd.Series, refs: pd.Series) -> pd.Series:
+        return pd.Series(
+            [None if r is None else (r if b is None else urljoin(b, r)) for b, r in zip(bases, refs)],
+            dtype=object,
+        )
+
+    return F.pandas_udf(join, StringType()).asNondeterministic()
+
+
+_urljoin = _make_urljoin()
 
 
 def resolve_url(base, ref) -> Column:
@@ -62,13 +75,43 @@ def strip_invisible(c) -> Column:
     return F.regexp_replace(F.regexp_replace(F.regexp_replace(c, _SCRIPT, ""), _STYLE, ""), _COMMENT, "")
 
 
+def raw_text_nodes(markup) -> Column:
+    """Text between tags (scripts, styles and comments removed), not decoded."""
+    return F.split(strip_invisible(markup), _TAG)
+
+
+def clean_nodes(nodes) -> Column:
+    """Decoded nodes stripped of outer white space, empty ones dropped."""
+    return F.filter(F.transform(nodes, lambda x: strip_ws(x)), lambda x: x != F.lit(""))
+
+
 def text_nodes(markup) -> Column:
     """Decoded, stripped, non-empty text nodes of markup, in document order."""
-    bare = strip_invisible(markup)
-    joined = F.array_join(F.split(bare, _TAG), _SEP)
-    decoded = decode_entities(joined)
-    nodes = F.transform(F.split(decoded, _SEP), lambda x: strip_ws(x))
-    return F.filter(nodes, lambda x: x != F.lit(""))
+    decoded = decode_entities(F.array_join(raw_text_nodes(markup), _SEP))
+    return clean_nodes(F.split(decoded, _SEP))
+
+
+# Field separator and NULL marker for decoding several fragments at once.
+_FIELD = "\u0001"
+_NULL = "\u0002"
+
+
+def with_decoded(df, parts: dict[str, Column]):
+    """Add one decoded array<string> column per entry of ``parts`` (a NULL
+    array stays NULL), decoding all of a row's fragments in a single Python
+    call: they are packed into one string, decoded and split back. Each step
+    is its own projection, so the packed text is computed once per row.
+    Character references never decode to the separators."""
+    names = list(parts)
+    packed = F.concat_ws(_FIELD, *[F.coalesce(F.array_join(parts[n], _SEP), F.lit(_NULL)) for n in names])
+    staged = df.withColumn("_packed", packed).withColumn("_decoded", decode_entities(F.col("_packed")))
+    staged = staged.withColumn("_pieces", F.split(F.col("_decoded"), _FIELD))
+    for i, n in enumerate(names):
+        piece = F.try_element_at(F.col("_pieces"), F.lit(i + 1))
+        staged = staged.withColumn(
+            n, F.when(piece == F.lit(_NULL), F.lit(None).cast("array<string>")).otherwise(F.split(piece, _SEP))
+        )
+    return staged.drop("_packed", "_decoded", "_pieces")
 
 
 def fragment_text(markup, sep: str = " ") -> Column:
@@ -90,15 +133,19 @@ def page_text(page) -> Column:
     return fragment_text(body_markup(page), " ")
 
 
+def first_element_markup(page, tag: str) -> Column:
+    """Inner markup of the first ``<tag>`` element ('' without one)."""
+    return F.regexp_extract(col_(page), rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>", 1)
+
+
 def first_element_text(page, tag: str) -> Column:
     """Text of the first ``<tag>`` element, nodes joined with no separator."""
-    inner = F.regexp_extract(col_(page), rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>", 1)
-    return fragment_text(inner, "")
+    return fragment_text(first_element_markup(page, tag), "")
 
 
-def meta_content(page, prop: str) -> Column:
+def meta_content_raw(page, prop: str) -> Column:
     """``content`` of the first ``<meta property="prop">`` (either attribute
-    order and quote style), entity-decoded; NULL when absent."""
+    order and quote style), not decoded; NULL when absent."""
     p = prop.replace(".", r"\.")
     quoted = r"""("[^"]*"|'[^']*')"""
     before = rf"""(?is)<meta\b[^>]*?\bproperty\s*=\s*["']{p}["'][^>]*?\bcontent\s*=\s*{quoted}"""
@@ -108,8 +155,12 @@ def meta_content(page, prop: str) -> Column:
         F.nullif(F.regexp_extract(page, before, 1), F.lit("")),
         F.nullif(F.regexp_extract(page, after, 1), F.lit("")),
     )
-    value = F.substring(raw, 2, F.length(raw) - F.lit(2))
-    return decode_entities(value)
+    return F.substring(raw, 2, F.length(raw) - F.lit(2))
+
+
+def meta_content(page, prop: str) -> Column:
+    """``content`` of the first ``<meta property="prop">``, entity-decoded."""
+    return decode_entities(meta_content_raw(page, prop))
 
 
 def anchor_hrefs(page) -> Column:

@@ -98,10 +98,12 @@ def _select_rank(values: DataFrame, rank: int) -> float:
             below += c
 
 
-def global_row_number(df: DataFrame, order_col: str, name: str = "row_no") -> DataFrame:
-    """1-based position of each row in the total order of ``order_col``.
+def global_row_number(df: DataFrame, order, name: str = "row_no") -> DataFrame:
+    """1-based position of each row in the total order given by ``order``
+    (a column name, or a list of names or sort columns such as
+    ``F.col("x").desc()``).
 
-    Rows are range-partitioned on the order column and sorted inside each
+    Rows are range-partitioned on the order and sorted inside each
     partition; a partition's offset is the row count of the partitions before
     it (one row per partition, a table with a proven size bound), so no step
     holds more than one partition. The ranked rows are checkpointed before the
@@ -109,10 +111,12 @@ def global_row_number(df: DataFrame, order_col: str, name: str = "row_no") -> Da
     """
     from vitrine.session import checkpoint_dir
 
+    keys = [order] if isinstance(order, str) else list(order)
+    keys = [F.col(k) if isinstance(k, str) else k for k in keys]
     checkpoint_dir(df.sparkSession)
     ordered = (
-        df.repartitionByRange(F.col(order_col))
-        .sortWithinPartitions(F.col(order_col))
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))

@@ -316,27 +316,41 @@ def page_fields(resolved: DataFrame) -> DataFrame:
     meta-tag fallback, and the stock status. No joins: every field is a
     function of the page alone."""
     pages = product_pages(resolved).withColumn("block", jsonld_block(F.col("body")))
+    from vitrine.functions.columns import strip_ws
+
+    def one(c):
+        return F.when(c.isNotNull(), F.array(c))
+
+    # Every fragment that needs character references decoded, in one call.
+    pages = H.with_decoded(pages, {
+        "_h1": H.raw_text_nodes(H.first_element_markup("body", "h1")),
+        "_text": H.raw_text_nodes(H.body_markup("body")),
+        "_og_title": one(H.meta_content_raw("body", "og:title")),
+        "_og_image": one(H.meta_content_raw("body", "og:image")),
+        "_price": one(H.meta_content_raw("body", "product:price:amount")),
+    })
     b = F.col("block")
     has = b.isNotNull()
     offer = _first_if_list(_jsonld_value(b, "$.offers"))
-    h1 = H.first_element_text("body", "h1")
-    from vitrine.functions.columns import strip_ws
-
-    meta_name = F.when(h1 != F.lit(""), h1).otherwise(strip_ws(H.meta_content("body", "og:title")))
+    h1_text = F.array_join(H.clean_nodes(F.col("_h1")), "")
+    meta_name = F.when(h1_text != F.lit(""), h1_text).otherwise(
+        strip_ws(F.try_element_at(F.col("_og_title"), F.lit(1)))
+    )
+    page_text = F.array_join(H.clean_nodes(F.col("_text")), " ")
     availability = F.when(has, _vtext(F.variant_get(offer, "$.availability", "variant")))
     fields = pages.select(
         "url",
         "body",
         has.alias("has_block"),
         F.when(has, _vtext(_jsonld_value(b, "$.name"))).otherwise(meta_name).alias("product_name"),
-        F.when(has, F.coalesce(_vtext(_jsonld_value(b, "$.description")), F.lit(""))).otherwise(
-            H.page_text("body")
-        ).alias("description"),
+        F.when(has, F.coalesce(_vtext(_jsonld_value(b, "$.description")), F.lit(""))).otherwise(page_text).alias(
+            "description"
+        ),
         F.when(has, _vtext(_first_if_list(_jsonld_value(b, "$.image")))).otherwise(
-            H.meta_content("body", "og:image")
+            F.try_element_at(F.col("_og_image"), F.lit(1))
         ).alias("image_url_main"),
         F.when(has, _vtext(F.variant_get(offer, "$.price", "variant")).try_cast("double")).otherwise(
-            H.meta_content("body", "product:price:amount").try_cast("double")
+            F.try_element_at(F.col("_price"), F.lit(1)).try_cast("double")
         ).alias("current_price"),
         availability.alias("availability"),
     )

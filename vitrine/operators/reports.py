@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import columns as C
-from vitrine.functions.stats import exact_quantiles
+from vitrine.functions.stats import exact_quantiles, global_row_number
 from vitrine.operators.catalog import facet_predicate
 
 # ---------------------------------------------------------------------------
@@ -91,10 +91,12 @@ def approx_shop_price_quantiles(products: DataFrame) -> DataFrame:
 def facet_domains(view: DataFrame) -> DataFrame:
     """The choices the facet controls offer: sorted distinct brands, sorted
     clusters, and the exact minimum and maximum price."""
-    brands = view.where(F.col("brand").isNotNull()).select(
-        F.lit("brand").alias("facet"), F.col("brand").alias("value"),
-        F.lit(None).cast("double").alias("amount"),
-    ).distinct()
+    brands = global_row_number(
+        view.where(F.col("brand").isNotNull()).select(F.col("brand").alias("value")).distinct(), "value", "ordinal"
+    ).select(
+        F.lit("brand").alias("facet"), "value", F.lit(None).cast("double").alias("amount"),
+        F.col("ordinal").cast("int").alias("ordinal"),
+    )
     clusters = view.select(
         F.lit("cluster").alias("facet"), F.col("cluster_id").cast("string").alias("value"),
         F.col("cluster_id").cast("double").alias("amount"),
@@ -106,14 +108,12 @@ def facet_domains(view: DataFrame) -> DataFrame:
             F.struct(F.lit("price").alias("facet"), F.lit("max").alias("value"), F.col("hi").alias("amount")),
         ))
     ).where(F.col("amount").isNotNull())
-    # Ordinals over the distinct choices only (bounded by the number of brands
-    # and clusters, not by catalog rows).
-    sort_key = F.when(F.col("facet") == "cluster", F.lit(None).cast("string")).otherwise(
-        F.when(F.col("facet") == "price", F.when(F.col("value") == "min", "0").otherwise("1")).otherwise(F.col("value"))
-    )
-    w = Window.partitionBy("facet").orderBy(F.col("amount").asc_nulls_last(), sort_key)
-    out = brands.unionByName(clusters).unionByName(prices)
-    return out.withColumn("ordinal", F.row_number().over(w).cast("int"))
+    # Cluster ids come from k-means (at most a handful), so their ordinals are
+    # a window over one row per cluster; brands are numbered above without a
+    # single-task sort.
+    clusters = clusters.withColumn("ordinal", F.row_number().over(Window.orderBy("amount")).cast("int"))
+    prices = prices.withColumn("ordinal", F.when(F.col("value") == "min", 1).otherwise(2).cast("int"))
+    return brands.unionByName(clusters).unionByName(prices)
 
 
 # ---------------------------------------------------------------------------
@@ -216,9 +216,9 @@ def brand_stats(view: DataFrame) -> DataFrame:
         F.bround(F.avg("current_price"), 2).alias("mean_price"),
         F.sum("reviews_count").alias("total_reviews"),
     )
-    # The ranking window runs over one row per brand, not over products.
-    w = Window.orderBy(F.col("mean_score").desc(), F.col("brand"))
-    return stats.withColumn("position", F.row_number().over(w).cast("int"))
+    # Positions over one row per brand, numbered without a single-task sort.
+    ranked = global_row_number(stats, [F.col("mean_score").desc(), F.col("brand")], "position")
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def top_brands(stats: DataFrame, n: int = 15) -> DataFrame:
