@@ -268,6 +268,9 @@ def analyze_cluster(products: DataFrame, cluster_id: int) -> DataFrame:
 # Top-k
 
 
+# Page sizes the top-picks grid offers.
+TOP_PICK_SIZES = (6, 9, 12, 24)
+
 # Sort column and direction of each top-picks ordering.
 _SORTS = {
     "score": ("ml_score", False),
@@ -282,6 +285,8 @@ def top_picks(rows: DataFrame, by: str = "score", n: int = 9) -> DataFrame:
     """The first ``n`` rows by a chosen sort (ties by product id), ranked."""
     if by not in _SORTS:
         raise ValueError(f"unknown sort {by!r}; one of {sorted(_SORTS)}")
+    if int(n) not in TOP_PICK_SIZES:
+        raise ValueError(f"n must be one of {TOP_PICK_SIZES}")
     column, ascending = _SORTS[by]
     key = F.col(column).asc() if ascending else F.col(column).desc()
     top = rows.orderBy(key, F.col("product_id")).limit(int(n))

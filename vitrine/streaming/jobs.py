@@ -105,7 +105,14 @@ def replies_stream(spark: SparkSession, replies_path: str, products: DataFrame,
         )
         affected = by_ids.unionByName(by_subject).where(F.col("product_id").isNotNull()).distinct()
         rows = products.join(affected, "product_id", "left_semi")
-        write_delta(en.enrich_products(rows, landed).select(*en.ENRICH_COLUMNS), sink, batch_id)
+        # Only the subjects that can decide an affected product's values: the
+        # attribute calls about it and its persona call.
+        about = landed.select("task", "subject", F.explode("product_ids").alias("product_id")).join(
+            affected, "product_id", "left_semi"
+        ).select("task", "subject")
+        personas = affected.select(F.lit("persona").alias("task"), F.col("product_id").cast("string").alias("subject"))
+        relevant = landed.join(about.unionByName(personas).distinct(), ["task", "subject"], "left_semi")
+        write_delta(en.enrich_products(rows, relevant).select(*en.ENRICH_COLUMNS), sink, batch_id)
 
     _run(_read_stream(spark, replies_path, schemas.MODEL_REPLIES, max_files), handle, checkpoint)
 
