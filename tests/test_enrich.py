@@ -170,3 +170,33 @@ def test_batch_infer_falls_back_between_models(spark):
     assert got[0]["reply"] == "A:ok please" and got[0]["model_index"] == 0
     assert got[1]["reply"] == "B:fail first" and got[1]["model_index"] == 1
     assert got[2]["reply"] is None and "down too" in got[2]["error"]
+
+
+def test_live_footwear_check_and_personas(spark):
+    # Made-up listings and stand-in model functions.
+    listings = spark.createDataFrame(
+        [(1, "Chelsea boot", "leather"), (2, "shoe bag", None), (3, "sandal", "summer")],
+        "product_id long, product_name string, description_raw string",
+    )
+
+    def yes_no(system, prompt):
+        if "sandal" in prompt:
+            raise RuntimeError("down")
+        return "no" if "bag" in prompt else "Yes, this is footwear."
+
+    kept = {r["product_id"] for r in en.model_filter(listings, [yes_no]).collect()}
+    assert kept == {1}
+
+    def persona(system, prompt):
+        return '```json\n{"nom_persona": "Léa"}\n```'
+
+    got = en.generate_personas(listings.withColumn("brand", listings.product_name), [persona]).collect()
+    assert {r["persona_reply"] for r in got} == {'{"nom_persona": "Léa"}'}
+
+
+def test_literal_stock_flag(spark):
+    from vitrine.functions.columns import in_stock_flag
+
+    rows = spark.createDataFrame([("in_stock",), ("InStock",), (None,)], "s string")
+    got = [tuple(r) for r in rows.select(in_stock_flag("s"), in_stock_flag("s", literal=True)).collect()]
+    assert got == [(1, 0), (1, 1), (0, 0)]

@@ -51,10 +51,13 @@ def scheme_authority(c) -> Column:
     return F.concat(F.try_parse_url(c, F.lit("PROTOCOL")), F.lit("://"), url_authority(c))
 
 
-def in_stock_flag(c) -> Column:
+def in_stock_flag(c, literal: bool = False) -> Column:
     """1 when the status, lower-cased with every ``_`` removed, contains
-    ``instock``; else 0 (NULL too)."""
-    text = F.replace(F.lower(col_(c)), F.lit("_"), F.lit(""))
+    ``instock``; else 0 (NULL too). ``literal=True`` keeps the underscores,
+    so the crawler's own ``in_stock`` value never counts."""
+    text = F.lower(col_(c))
+    if not literal:
+        text = F.replace(text, F.lit("_"), F.lit(""))
     return F.coalesce(text.contains("instock").cast("int"), F.lit(0))
 
 

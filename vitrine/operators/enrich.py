@@ -112,6 +112,46 @@ def batch_infer(prompts: DataFrame, models: Sequence[Callable[[str, str], str]],
     return source.mapInPandas(call, f"{schema}, reply string, error string, model_index int")
 
 
+FOOTWEAR_QUESTION = (
+    "Is this product a shoe or other footwear? Answer YES or NO.\nProduct: %s\nDescription: %s"
+)
+
+
+def model_filter(listings: DataFrame, models: Sequence[Callable[[str, str], str]],
+                 partitions: int | None = None) -> DataFrame:
+    """Listings a model confirms as footwear: one yes/no question per row
+    from its name and the first 150 description characters; kept when the
+    upper-cased reply contains ``YES``; a failed call rejects the row. Run
+    it after the cheap keyword filter."""
+    prompts = listings.withColumn(
+        "prompt",
+        F.format_string(FOOTWEAR_QUESTION, F.coalesce("product_name", F.lit("")),
+                        F.substring(F.coalesce("description_raw", F.lit("")), 1, 150)),
+    )
+    answered = batch_infer(prompts, models, partitions=partitions)
+    keep = F.coalesce(F.upper("reply").contains("YES"), F.lit(False))
+    return answered.where(keep).drop("prompt", "reply", "error", "model_index")
+
+
+PERSONA_QUESTION = (
+    "Describe the typical buyer of this footwear as JSON with keys nom_persona, age_cible, style_vie, "
+    "traits_personnalite, occasion_port.\nProduct: %s\nBrand: %s"
+)
+
+
+def generate_personas(enriched: DataFrame, models: Sequence[Callable[[str, str], str]],
+                      partitions: int | None = None) -> DataFrame:
+    """One persona call per product (name and brand); the reply with any code
+    fence removed, unvalidated, as ``persona_reply``."""
+    prompts = enriched.select(
+        "product_id",
+        F.format_string(PERSONA_QUESTION, F.coalesce("product_name", F.lit("")),
+                        F.coalesce("brand", F.lit(""))).alias("prompt"),
+    )
+    answered = batch_infer(prompts, models, partitions=partitions)
+    return answered.select("product_id", fence_payload("reply").alias("persona_reply"), "error")
+
+
 # ---------------------------------------------------------------------------
 # Landed replies
 

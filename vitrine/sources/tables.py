@@ -58,3 +58,11 @@ def assert_unique(df: DataFrame, key: str | list[str]) -> None:
     dupes = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dupes:
         raise ValueError(f"duplicate values of {keys} in written table")
+
+
+def append_rows(rows: DataFrame, target: str, key: str = "product_id") -> str:
+    """Append new rows to a Parquet table without rewriting existing files,
+    then check that ``key`` is still unique across the whole table."""
+    rows.write.mode("append").parquet(target)
+    assert_unique(rows.sparkSession.read.parquet(target), key)
+    return target
