@@ -114,14 +114,18 @@ def global_row_number(df: DataFrame, order, name: str = "row_no") -> DataFrame:
     keys = [order] if isinstance(order, str) else list(order)
     keys = [F.col(k) if isinstance(k, str) else k for k in keys]
     checkpoint_dir(df.sparkSession)
-    ordered = (
+    numbered = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
+        .persist()
     )
+    # Kept in memory first so that writing the checkpoint does not compute
+    # the ranked rows a second time; released once they are on storage.
+    ordered = numbered.checkpoint(eager=True)
+    numbered.unpersist()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
