@@ -31,6 +31,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def read_products_jdbc(spark: SparkSession, url: str, table: str, lower: int, upper: int,
+                       partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read the product table from a database in ``partitions`` parallel
+    range queries on ``product_id`` (between ``lower`` and ``upper``), cast
+    to the declared schema. Filters and column selections on the result are
+    pushed into the queries."""
+    raw = spark.read.jdbc(url, table, column="product_id", lowerBound=lower, upperBound=upper,
+                          numPartitions=partitions, properties=properties or {})
+    return raw.select(*[
+        F.col(f.name).cast(f.dataType).alias(f.name) if f.name in raw.columns
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schemas.PRODUCTS.fields
+    ])
+
+
 def read_seeds(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the shop list (site URL, collection URL, shop name) as typed.
 
