@@ -269,3 +269,72 @@ def test_page_records_attach_smallest_shop(spark, root, crawl):
         hosts[h] = min(hosts.get(h, s["shop_id"]), s["shop_id"])
     for r in records.select("product_url", "shop_id", host_key("product_url").alias("h")).collect():
         assert r["shop_id"] == hosts.get(r["h"])
+
+
+class _Meta(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.meta = {}
+        self.h1 = None
+        self._depth = 0
+        self._skip = 0
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "meta" and a.get("property") and a["property"] not in self.meta and a.get("content") is not None:
+            self.meta[a["property"]] = a["content"]
+        if tag == "h1" and self.h1 is None:
+            self.h1, self._depth = [], 1
+        elif tag in ("script", "style") and self._depth:
+            self._skip += 1
+
+    def handle_endtag(self, tag):
+        if tag == "h1" and self._depth:
+            self._depth = 0
+        elif tag in ("script", "style") and self._skip:
+            self._skip -= 1
+
+    def handle_data(self, data):
+        if self._depth and not self._skip and data.strip():
+            self.h1.append(data.strip())
+
+
+def _product_pages(resolved):
+    return {u: b for u, b in _html_pages(resolved).items() if "/product/" in u or "/products/" in u}
+
+
+def test_meta_products_and_stock(crawl):
+    responses, resolved = crawl
+    res = cr.resolve_responses(responses)
+    with_block = {r["url"]: r["availability"] for r in cr.jsonld_products(res).collect()}
+    want_meta, want_stock = {}, {}
+    for url, body in _product_pages(resolved).items():
+        low = body.lower()
+        avail = with_block.get(url)
+        if avail in ("http://schema.org/InStock", "https://schema.org/InStock"):
+            want_stock[url] = "in_stock"
+        elif avail in ("http://schema.org/OutOfStock", "https://schema.org/OutOfStock"):
+            want_stock[url] = "out_of_stock"
+        elif "add to cart" in low or "in stock" in low:
+            want_stock[url] = "in_stock"
+        elif "out of stock" in low:
+            want_stock[url] = "out_of_stock"
+        else:
+            want_stock[url] = "unknown"
+        if url in with_block:
+            continue
+        p = _Meta()
+        p.feed(body)
+        p.close()
+        h1 = "".join(p.h1 or [])
+        title = p.meta.get("og:title")
+        name = h1 if h1 else (title.strip() if title is not None else None)
+        try:
+            price = float(p.meta["product:price:amount"]) if "product:price:amount" in p.meta else None
+        except ValueError:
+            price = None
+        want_meta[url] = (name, price, p.meta.get("og:image"), text_of(body))
+    got_meta = {r["url"]: (r["product_name"], r["current_price"], r["image_url_main"], r["description"])
+                for r in cr.meta_products(res).collect()}
+    assert got_meta == want_meta
+    assert {r["url"]: r["stock_status"] for r in cr.page_stock_status(res).collect()} == want_stock
