@@ -40,6 +40,20 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
     return spark
 
 
+# Settings that change results, applied to any session a job runs in.
+RESULT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def ensure_result_settings(spark: SparkSession) -> None:
+    """Apply the settings the jobs' results depend on (JSON objects with a
+    repeated key keep the last value, as common JSON readers do)."""
+    for key, value in RESULT_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def apply_sql_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session."""
     for key, value in SESSION_DEFAULTS.items():

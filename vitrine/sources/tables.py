@@ -27,6 +27,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     when a file was written with wider or narrower types; Parquet still
     prunes columns and pushes filters down to the scan.
     """
+    from vitrine.session import ensure_result_settings
+
+    ensure_result_settings(spark)
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 
