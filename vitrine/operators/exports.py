@@ -15,13 +15,14 @@ def export_catalog_csv(rows: DataFrame, path: str, single_file: bool = True) ->
 
     ``single_file`` gives the one-file download a dashboard offers; for very
     large exports turn it off and let every task write its own part file.
+    ``path`` must not exist yet.
     Empty and NULL text both read back as NULL.
     """
     out = rows.select(*[F.col(f.name) for f in schemas.CATALOG_VIEW.fields])
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quoteAll", True)

@@ -4,34 +4,43 @@ as the latest row per key."""
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def delta_path(sink: str, batch_id: int) -> str:
-    return os.path.join(sink, f"batch_id={int(batch_id)}")
+    """A new folder for one attempt at writing a micro-batch."""
+    write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return os.path.join(sink, f"batch_id={int(batch_id)}", f"write_id={write_id}")
 
 
 def write_delta(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replayed batch overwrites its own
-    folder, so it never duplicates or changes other batches' rows."""
-    df.write.mode("overwrite").parquet(delta_path(sink, batch_id))
+    """Write one micro-batch's rows into a folder of its own. A replayed
+    batch writes the same rows again into a newer folder; readers use only the
+    newest committed write of each batch, so a replay never
+    duplicates or changes rows and nothing is ever deleted."""
+    df.write.mode("errorifexists").parquet(delta_path(sink, batch_id))
 
 
 def read_deltas(spark: SparkSession, sink: str, schema: StructType, upto: int | None = None) -> DataFrame:
     """All delta rows with their ``batch_id`` (optionally up to a batch)."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True),
+                                             StructField("write_id", StringType(), True)])
     try:
-        df = spark.read.schema(full).option("basePath", sink).parquet(os.path.join(sink, "batch_id=*"))
+        df = spark.read.schema(full).option("basePath", sink).parquet(os.path.join(sink, "batch_id=*", "write_id=*"))
     except AnalysisException:
         # No micro-batch has been written yet.
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("write_id")
     if upto is not None:
         df = df.where(F.col("batch_id") <= F.lit(int(upto)))
-    return df
+    # The newest committed write of each batch (one row per batch id).
+    newest = df.groupBy("batch_id").agg(F.max("write_id").alias("write_id"))
+    return df.join(newest, ["batch_id", "write_id"], "left_semi").drop("write_id")
 
 
 def latest_by_key(deltas: DataFrame, keys: list[str], present_col: str | None = None) -> DataFrame:
