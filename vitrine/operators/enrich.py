@@ -215,13 +215,14 @@ def parse_attribute_replies(replies: DataFrame) -> DataFrame:
 
 def parse_items(resolved: DataFrame) -> DataFrame:
     """Items of resolved attribute replies (``subject``, ``reply`` columns)."""
-    v = F.try_parse_json(fence_payload("reply"))
+    parsed = resolved.select("subject", F.try_parse_json(fence_payload("reply")).alias("_v"))
+    v = F.col("_v")
     kind = F.schema_of_variant(v)
     items = (
         F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
         .when(kind.startswith("OBJECT"), F.try_variant_get(v, "$.products", "array<variant>"))
     )
-    exploded = resolved.select("subject", F.posexplode(items).alias("pos", "item"))
+    exploded = parsed.select("subject", F.posexplode(items).alias("pos", "item"))
     objects = exploded.where(F.coalesce(F.schema_of_variant("item").startswith("OBJECT"), F.lit(False)))
     return objects.select(
         "subject",

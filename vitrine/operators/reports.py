@@ -468,23 +468,23 @@ def persona_fields(products: DataFrame) -> DataFrame:
     """Each stored buyer persona read as JSON: audience, lifestyle, traits and
     occasion with defaults, and a status of ok, malformed or missing."""
     raw = F.col("persona_json")
-    v = F.try_parse_json(raw)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    status = (
-        F.when(raw.isNull() | (raw == F.lit("")), "missing").when(is_obj, "ok").otherwise("malformed")
-    )
-
-    def field(key: str, default: str):
-        f = F.variant_get(v, f"$['{key}']", "variant")
+    # The parsed value and each field are their own columns, so every row is
+    # parsed once rather than once per use inside the conditional branches.
+    parsed = products.select("product_id", "persona_json", F.try_parse_json(raw).alias("_v"))
+    is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    status = F.when(raw.isNull() | (raw == F.lit("")), "missing").when(is_obj, "ok").otherwise("malformed")
+    keys = {"audience": ("nom_persona", "Target User"), "lifestyle": ("style_vie", "N/A"),
+            "traits": ("traits_personnalite", "N/A"), "occasion": ("occasion_port", "any occasion")}
+    staged = parsed.select(
+        "product_id", status.alias("status"),
+        *[F.variant_get("_v", f"$['{key}']", "variant").alias(f"_{name}") for name, (key, _) in keys.items()],
+    )
+
+    def field(name: str, default: str):
+        f = F.col(f"_{name}")
         text = F.when(F.schema_of_variant(f) == F.lit("STRING"), F.variant_get(f, "$", "string")).otherwise(
             F.to_json(f)
         )
         return F.when(F.col("status") == "ok", F.when(f.isNull(), F.lit(default)).otherwise(text))
 
-    return products.select("product_id", "persona_json").withColumn("status", status).select(
-        "product_id", "status",
-        field("nom_persona", "Target User").alias("audience"),
-        field("style_vie", "N/A").alias("lifestyle"),
-        field("traits_personnalite", "N/A").alias("traits"),
-        field("occasion_port", "any occasion").alias("occasion"),
-    )
+    return staged.select("product_id", "status", *[field(name, d).alias(name) for name, (_, d) in keys.items()])
