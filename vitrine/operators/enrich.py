@@ -213,19 +213,22 @@ def parse_attribute_replies(replies: DataFrame) -> DataFrame:
     return parse_items(resolved.where(F.col("reply").isNotNull()))
 
 
-def parse_items(resolved: DataFrame) -> DataFrame:
-    """Items of resolved attribute replies (``subject``, ``reply`` columns)."""
-    parsed = resolved.select("subject", F.try_parse_json(fence_payload("reply")).alias("_v"))
+def parse_items(resolved: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Items of resolved attribute replies (``subject``, ``reply`` columns);
+    ``carry`` names reply columns copied onto every item."""
+    carry = list(carry)
+    parsed = resolved.select("subject", *carry, F.try_parse_json(fence_payload("reply")).alias("_v"))
     v = F.col("_v")
     kind = F.schema_of_variant(v)
     items = (
         F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
         .when(kind.startswith("OBJECT"), F.try_variant_get(v, "$.products", "array<variant>"))
     )
-    exploded = parsed.select("subject", F.posexplode(items).alias("pos", "item"))
+    exploded = parsed.select("subject", *carry, F.posexplode(items).alias("pos", "item"))
     objects = exploded.where(F.coalesce(F.schema_of_variant("item").startswith("OBJECT"), F.lit(False)))
     return objects.select(
         "subject",
+        *carry,
         (F.col("pos") + F.lit(1)).cast("int").alias("position"),
         _variant_text(F.variant_get("item", "$.id", "variant")).alias("item_id"),
         *[_variant_text(F.variant_get("item", f"$.{a}", "variant")).alias(a) for a in ATTRIBUTES],
@@ -237,8 +240,9 @@ def normalize_attributes(items: DataFrame) -> DataFrame:
     blurb) and gender lower-cased (not trimmed) and restricted to the five
     allowed values, anything else becoming ``inconnu``."""
     g = F.lower("gender")
+    extra = [c for c in items.columns if c not in ("subject", "position", "item_id", *ATTRIBUTES)]
     return items.select(
-        "subject", "position", "item_id",
+        "subject", "position", "item_id", *extra,
         F.coalesce("material", F.lit("Inconnu")).alias("material"),
         F.coalesce("sole_type", F.lit("Standard")).alias("sole_type"),
         F.coalesce("closure", F.lit("Inconnu")).alias("closure"),
@@ -258,8 +262,7 @@ def attribute_winners(products: DataFrame, replies: DataFrame) -> DataFrame:
     wins."""
     attr = replies.where(F.col("task") == F.lit("attributes"))
     resolved = resolve_model_replies(attr).where(F.col("reply").isNotNull())
-    items = normalize_attributes(parse_items(resolved))
-    items = items.join(resolved.select("subject", "product_ids", "called_at"), "subject")
+    items = normalize_attributes(parse_items(resolved, carry=["product_ids", "called_at"]))
     items = items.withColumn("pid", _whole_number(F.col("item_id"))).where(
         F.col("pid").isNotNull() & F.array_contains("product_ids", F.col("pid"))
     )
