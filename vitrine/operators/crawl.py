@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import html as H
-from vitrine.functions.columns import host_key, scheme_authority, url_authority
+from vitrine.functions.columns import host_key, scheme_authority, strip_ws, url_authority
 from vitrine.functions.stats import global_row_number
 
 # ---------------------------------------------------------------------------
@@ -316,8 +316,6 @@ def page_fields(resolved: DataFrame) -> DataFrame:
     meta-tag fallback, and the stock status. No joins: every field is a
     function of the page alone."""
     pages = product_pages(resolved).withColumn("block", jsonld_block(F.col("body")))
-    from vitrine.functions.columns import strip_ws
-
     def one(c):
         return F.when(c.isNotNull(), F.array(c))
 
