@@ -23,64 +23,82 @@ def _run_ts(run_ts):
 
 
 def resolve_responses(spark: SparkSession, root: str, attempts: int = 3) -> DataFrame:
+    """Per URL: the first HTTP 200 within the retry limit, its body, and the attempts made."""
     return cr.resolve_responses(read_table(spark, root, "crawl_responses"), attempts)
 
 
 def crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawled host: URLs, attempts, throttling, errors, timeouts, give-ups and success rate."""
     return cr.crawl_health(read_table(spark, root, "crawl_responses"))
 
 
 def clean_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """Seed rows with both URLs present, missing shop names derived from the site URL."""
     return cr.clean_seeds(read_table(spark, root, "shop_sheet"))
 
 
 def detect_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Platform of each distinct seeded site from its home page and URL."""
     return cr.detect_platform(clean_seeds(spark, root), _resolved(spark, root))
 
 
 def upsert_shops(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """The registry with one new row per seeded shop name it lacks (exact match)."""
     seeds = clean_seeds(spark, root)
     platforms = cr.detect_platform(seeds, _resolved(spark, root))
     return cr.upsert_shops(read_table(spark, root, "shops"), seeds, platforms, _run_ts(run_ts))
 
 
 def feed_page_range(spark: SparkSession, root: str, max_pages: int = 100) -> DataFrame:
+    """Usable feed pages of each Shopify shop: those before its first missing or empty page."""
     return cr.feed_page_range(read_table(spark, root, "shops"), _resolved(spark, root), max_pages)
 
 
 def feed_products(spark: SparkSession, root: str, max_pages: int = 100) -> DataFrame:
+    """One product record per item of each usable shop feed page."""
     return cr.feed_products(read_table(spark, root, "shops"), _resolved(spark, root), max_pages)
 
 
 def sitemap_links(spark: SparkSession, root: str) -> DataFrame:
+    """Product links of each Shopify shop's product sitemap, in document order, repeats kept."""
     return cr.sitemap_links(read_table(spark, root, "shops"), _resolved(spark, root))
 
 
 def collection_links(spark: SparkSession, root: str, pattern: str = "/product/") -> DataFrame:
+    """Distinct absolute product links in the anchors of each crawled HTML page, query removed."""
     return cr.collection_links(_resolved(spark, root), pattern)
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Visible body text of every resolved HTML page."""
     return cr.page_text(_resolved(spark, root))
 
 
 def jsonld_products(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the first JSON-LD product block of each product page."""
     return cr.jsonld_products(_resolved(spark, root))
 
 
 def meta_products(spark: SparkSession, root: str) -> DataFrame:
+    """Fallback fields of product pages without a JSON-LD product."""
     return cr.meta_products(_resolved(spark, root))
 
 
 def page_stock_status(spark: SparkSession, root: str) -> DataFrame:
+    """Stock status of each product page from its schema.org offer, else from stock phrases in the
+    raw page."""
     return cr.page_stock_status(_resolved(spark, root))
 
 
 def page_product_records(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog-ready records of product pages with a title, attached to the shop registered on the
+    page's host (the smallest id when several)."""
     return cr.page_product_records(_resolved(spark, root), read_table(spark, root, "shops"))
 
 
 def footwear_keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose name or description names a footwear term or shoe brand as a whole word (and
+    none of ``exclude``)."""
     return ig.footwear_keyword_filter(read_table(spark, root, "products"))
 
 
@@ -101,16 +119,19 @@ def _sources(spark: SparkSession, root: str, shops: DataFrame | None = None,
 
 
 def source_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop, the footwear candidates of its first source that yields any."""
     return _sources(spark, root)[3]
 
 
 def ingest_caps(spark: SparkSession, root: str, per_shop: int | None = 1000, total: int | None = 500) -> DataFrame:
+    """The crawler's caps: the first sitemap links per shop and the first products per run."""
     _, sitemap, _, fallback = _sources(spark, root)
     return ig.ingest_caps(fallback, sitemap, per_shop, total)
 
 
 def append_products(spark: SparkSession, root: str, run_ts=None, per_shop: int | None = 1000,
                     total: int | None = 500) -> DataFrame:
+    """New product rows for candidates whose (shop, external id) the table does not hold yet."""
     feed, sitemap, records, fallback = _sources(spark, root)
     capped = ig.ingest_caps(fallback, sitemap, per_shop, total)
     candidates = ig.candidate_records(capped, feed, records)
