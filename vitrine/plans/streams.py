@@ -15,6 +15,8 @@ from vitrine.streaming import jobs
 
 
 def enrich_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment over the product table read as a stream of arriving rows,
+    then a retry pass over rows still pending; one row per product."""
     folders = jobs.stream_folders(scratch_path(spark, "enrich-stream"))
     replies = read_table(spark, root, "model_replies")
     jobs.enrich_stream(spark, table_path(root, "products"), replies, folders["sink"], folders["checkpoint"])
@@ -23,6 +25,8 @@ def enrich_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_replies_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Landed replies applied to the product snapshot as they arrive; one row
+    per product with the newest applied enrichment."""
     folders = jobs.stream_folders(scratch_path(spark, "replies-stream"))
     products = read_table(spark, root, "products")
     jobs.replies_stream(spark, table_path(root, "model_replies"), products, folders["land"], folders["sink"],
@@ -31,6 +35,8 @@ def model_replies_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_records_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Product records kept up to date by URL from the crawl table read as a
+    stream; late attempts replace or remove an emitted record."""
     folders = jobs.stream_folders(scratch_path(spark, "records-stream"))
     shops = read_table(spark, root, "shops")
     jobs.records_stream(spark, table_path(root, "crawl_responses"), shops, folders["land"], folders["sink"],
