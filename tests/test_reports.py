@@ -198,3 +198,15 @@ def test_analysis_run_keeps_other_columns(spark, sf001):
             assert r["cluster_id"] is not None and r["pca_x"] is not None
         else:
             assert (r["ml_score"], r["cluster_id"]) == (stored[pid]["ml_score"], stored[pid]["cluster_id"])
+
+
+def test_ingest_run_appends_once(spark, sf001, tmp_path):
+    table = str(tmp_path / "products")
+    read_table(spark, sf001, "products").write.parquet(table)
+    before = spark.read.parquet(table).count()
+    first = runs.run_ingest(spark, sf001, table, "2026-07-01 00:00:00")
+    assert first > 0
+    after = spark.read.parquet(table)
+    assert after.count() == before + first
+    assert after.select("product_id").distinct().count() == after.count()
+    assert runs.run_ingest(spark, sf001, table, "2026-07-02 00:00:00") == 0

@@ -9,6 +9,7 @@ first rows are printed; with it the result is written as Parquet.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from vitrine.plans import analysis, enrichment, ingest, reporting, runs, streams
@@ -17,17 +18,23 @@ from vitrine.session import build_session
 MODULES = [reporting, analysis, enrichment, ingest, runs, streams]
 
 
+def _is_job(fn) -> bool:
+    """A job takes (session, data folder) and has defaults for the rest."""
+    params = list(inspect.signature(fn).parameters.values())
+    if [p.name for p in params[:2]] != ["spark", "root"]:
+        return False
+    return all(p.default is not inspect.Parameter.empty or p.kind is p.VAR_KEYWORD for p in params[2:])
+
+
 def jobs() -> dict:
     """Every job function of (session, data folder), by name."""
     found = {}
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+                    and _is_job(fn)):
                 found[name] = fn
-    found.pop("run_analysis", None)
-    found.pop("land_replies", None)
-    found.pop("run_enrichment", None)
     return found
 
 

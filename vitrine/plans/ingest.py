@@ -139,10 +139,10 @@ def append_products(spark: SparkSession, root: str, run_ts=None, per_shop: int |
     return appended.select(*ig.APPEND_COLUMNS)
 
 
-def ingest_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """One crawl run over the landed tables: register new seeded shops, then
-    extract, filter, cap and append new listings; returns the new product
-    rows in the product table's schema."""
+def ingest_from(spark: SparkSession, root: str, products: DataFrame, run_ts=None) -> DataFrame:
+    """New product rows from the landed crawl under ``root`` against the
+    given product table: shops registered, listings extracted, filtered,
+    capped, de-duplicated against the table and numbered after its ids."""
     ts = _run_ts(run_ts)
     resolved = _resolved(spark, root).persist()
     seeds = cr.clean_seeds(read_table(spark, root, "shop_sheet"))
@@ -150,5 +150,11 @@ def ingest_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     feed, sitemap, records, fallback = _sources(spark, root, shops, resolved)
     capped = ig.ingest_caps(fallback, sitemap)
     candidates = ig.candidate_records(capped, feed, records)
-    appended = ig.append_products(read_table(spark, root, "products"), candidates, ts)
-    return ig.as_product_rows(appended)
+    return ig.as_product_rows(ig.append_products(products, candidates, ts))
+
+
+def ingest_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """One crawl run over the landed tables: register new seeded shops, then
+    extract, filter, cap and append new listings; returns the new product
+    rows in the product table's schema."""
+    return ingest_from(spark, root, read_table(spark, root, "products"), run_ts)
