@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from vitrine import schemas
 from vitrine.operators import crawl as cr
@@ -139,6 +139,15 @@ _RECORD_SCHEMA = StructType(
 )
 
 
+# Buckets of the landed crawl (a URL hash); one batch touches a few of them.
+URL_BUCKETS = 64
+_LANDED_CRAWL = StructType(list(schemas.CRAWL_RESPONSES.fields) + [StructField("url_bucket", IntegerType(), True)])
+
+
+def _url_bucket():
+    return F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int")
+
+
 def records_stream(spark: SparkSession, responses_path: str, shops: DataFrame, land: str, sink: str,
                    checkpoint: str, max_files: int | None = None) -> None:
     """Land each micro-batch of crawl attempts, then rebuild the records of
@@ -147,9 +156,13 @@ def records_stream(spark: SparkSession, responses_path: str, shops: DataFrame, l
     deletion marker."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch, land, batch_id)
-        landed = read_deltas(spark, land, schemas.CRAWL_RESPONSES, upto=batch_id).drop("batch_id")
+        # Landed attempts are bucketed by a hash of their URL, so rebuilding
+        # the touched URLs reads only the buckets this batch touched.
+        write_delta(batch.withColumn("url_bucket", _url_bucket()), land, batch_id, partition_by=["url_bucket"])
         touched = batch.select("url").distinct()
+        buckets = [r["b"] for r in touched.select(_url_bucket().alias("b")).distinct().collect()]
+        landed = read_deltas(spark, land, _LANDED_CRAWL, upto=batch_id)
+        landed = landed.where(F.col("url_bucket").isin(buckets)).drop("batch_id", "url_bucket")
         resolved = cr.resolve_responses(landed.join(touched, "url", "left_semi"))
         records = cr.page_product_records(resolved, shops).select(*RECORD_STREAM_COLUMNS)
         kept = records.withColumn("present", F.lit(True))

@@ -19,12 +19,15 @@ def delta_path(sink: str, batch_id: int) -> str:
     return os.path.join(sink, f"batch_id={int(batch_id)}", f"write_id={write_id}")
 
 
-def write_delta(df: DataFrame, sink: str, batch_id: int) -> None:
+def write_delta(df: DataFrame, sink: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows into a folder of its own. A replayed
     batch writes the same rows again into a newer folder; readers use only the
     newest committed write of each batch, so a replay never
     duplicates or changes rows and nothing is ever deleted."""
-    df.write.mode("errorifexists").parquet(delta_path(sink, batch_id))
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(delta_path(sink, batch_id))
 
 
 def read_deltas(spark: SparkSession, sink: str, schema: StructType, upto: int | None = None) -> DataFrame:
