@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from vitrine import schemas
 from vitrine.operators import crawl as cr
@@ -88,31 +88,71 @@ def read_enriched(spark: SparkSession, sink: str) -> DataFrame:
 # Replies applied as they land
 
 
+# Buckets of landed replies (a subject hash) and of the product index (a
+# product hash); one batch touches a few of them.
+REPLY_BUCKETS = 64
+_LANDED_REPLIES = StructType(list(schemas.MODEL_REPLIES.fields) + [StructField("subject_bucket", IntegerType(), True)])
+_PRODUCT_INDEX = StructType([
+    StructField("product_id", LongType(), True), StructField("task", StringType(), True),
+    StructField("subject", StringType(), True), StructField("product_bucket", IntegerType(), True),
+])
+
+
+def _bucket(*cols):
+    return F.pmod(F.xxhash64(*cols), F.lit(REPLY_BUCKETS)).cast("int")
+
+
+def _buckets_of(df: DataFrame, *cols) -> list[int]:
+    """Bucket ids a (small) key set falls into: at most REPLY_BUCKETS values."""
+    return [r["b"] for r in df.select(_bucket(*cols).alias("b")).distinct().collect()]
+
+
 def replies_stream(spark: SparkSession, replies_path: str, products: DataFrame, land: str, sink: str,
                    checkpoint: str, max_files: int | None = None) -> None:
     """Land each micro-batch of replies, then recompute the enrichment of
     every product a touched subject is about, over all replies landed so far,
-    and write those rows as a delta."""
+    and write those rows as a delta.
+
+    Landed replies are bucketed by subject and a product-to-subject index by
+    product, so a batch reads only the buckets of the subjects and products
+    it touches, not the whole landed history.
+    """
+    index_path = os.path.join(land, "index")
+    replies_path_landed = os.path.join(land, "replies")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch, land, batch_id)
-        landed = read_deltas(spark, land, schemas.MODEL_REPLIES, upto=batch_id).drop("batch_id")
+        write_delta(batch.withColumn("subject_bucket", _bucket("task", "subject")), replies_path_landed, batch_id,
+                    partition_by=["subject_bucket"])
+        about = batch.select(F.explode("product_ids").alias("product_id"), "task", "subject").unionByName(
+            batch.where(F.col("task") == F.lit("persona")).select(
+                F.col("subject").try_cast("bigint").alias("product_id"), "task", "subject")
+        ).where(F.col("product_id").isNotNull()).distinct()
+        write_delta(about.withColumn("product_bucket", _bucket("product_id")), index_path, batch_id,
+                    partition_by=["product_bucket"])
+
+        landed = read_deltas(spark, replies_path_landed, _LANDED_REPLIES, upto=batch_id)
         touched = batch.select("task", "subject").distinct()
-        rows_of_touched = landed.join(touched, ["task", "subject"], "left_semi")
+        rows_of_touched = landed.where(F.col("subject_bucket").isin(_buckets_of(touched, "task", "subject"))).join(
+            touched, ["task", "subject"], "left_semi"
+        )
         by_ids = rows_of_touched.select(F.explode("product_ids").alias("product_id"))
         by_subject = rows_of_touched.where(F.col("task") == F.lit("persona")).select(
             F.col("subject").try_cast("bigint").alias("product_id")
         )
-        affected = by_ids.unionByName(by_subject).where(F.col("product_id").isNotNull()).distinct()
-        rows = products.join(affected, "product_id", "left_semi")
+        affected = by_ids.unionByName(by_subject).where(F.col("product_id").isNotNull()).distinct().cache()
         # Only the subjects that can decide an affected product's values: the
         # attribute calls about it and its persona call.
-        about = landed.select("task", "subject", F.explode("product_ids").alias("product_id")).join(
+        index = read_deltas(spark, index_path, _PRODUCT_INDEX, upto=batch_id)
+        relevant = index.where(F.col("product_bucket").isin(_buckets_of(affected, "product_id"))).join(
             affected, "product_id", "left_semi"
-        ).select("task", "subject")
-        personas = affected.select(F.lit("persona").alias("task"), F.col("product_id").cast("string").alias("subject"))
-        relevant = landed.join(about.unionByName(personas).distinct(), ["task", "subject"], "left_semi")
-        write_delta(en.enrich_products(rows, relevant).select(*en.ENRICH_COLUMNS), sink, batch_id)
+        ).select("task", "subject").distinct().cache()
+        replies_in = landed.where(F.col("subject_bucket").isin(_buckets_of(relevant, "task", "subject"))).join(
+            relevant, ["task", "subject"], "left_semi"
+        ).drop("batch_id", "subject_bucket")
+        rows = products.join(affected, "product_id", "left_semi")
+        write_delta(en.enrich_products(rows, replies_in).select(*en.ENRICH_COLUMNS), sink, batch_id)
+        affected.unpersist()
+        relevant.unpersist()
 
     _run(_read_stream(spark, replies_path, schemas.MODEL_REPLIES, max_files), handle, checkpoint)
 
