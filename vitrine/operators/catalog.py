@@ -34,13 +34,6 @@ def scored_set(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reporting view and facets
 
-VIEW_COLUMNS = [
-    "product_id", "product_name", "brand", "current_price", "rating_avg", "ml_score",
-    "reviews_count", "cluster_id", "stock_status", "in_stock", "score_tier", "price_band",
-    "value_index", "pca_x", "pca_y", "predicted_success",
-]
-
-
 def catalog_view(products: DataFrame) -> DataFrame:
     """The dashboard's view of every product row.
 

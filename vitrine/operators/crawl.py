@@ -391,13 +391,6 @@ def page_stock_status(resolved: DataFrame) -> DataFrame:
     return page_fields(resolved).select("url", "stock_status")
 
 
-RECORD_COLUMNS = [
-    "product_url", "external_product_id", "shop_id", "brand", "product_name", "description_raw",
-    "current_price", "rating_avg", "reviews_count", "stock_status", "image_url_main", "category",
-    "subcategory", "currency",
-]
-
-
 def page_product_records(resolved: DataFrame, shops: DataFrame) -> DataFrame:
     """Catalog-ready records of product pages with a title, attached to the
     shop registered on the page's host (the smallest id when several)."""

@@ -72,10 +72,6 @@ TABLES = {
     "model_replies": MODEL_REPLIES,
 }
 
-# Columns the enrichment stage writes and the analysis stage writes.
-ENRICHMENT_COLUMNS = ["material", "sole_type", "closure", "gender", "short_description"]
-SCORE_COLUMNS = ["ml_score", "cluster_id", "pca_x", "pca_y", "predicted_success"]
-
 RULES = struct(
     ("antecedents", "array<string>"), ("consequents", "array<string>"),
     ("antecedent_support", "double"), ("consequent_support", "double"), ("support", "double"),
