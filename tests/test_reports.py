@@ -210,3 +210,19 @@ def test_ingest_run_appends_once(spark, sf001, tmp_path):
     assert after.count() == before + first
     assert after.select("product_id").distinct().count() == after.count()
     assert runs.run_ingest(spark, sf001, table, "2026-07-02 00:00:00") == 0
+
+
+def test_writers_never_replace_existing_output(spark, tmp_path):
+    # Made-up single row; a second export to the same folder must fail rather
+    # than delete the first one.
+    from pyspark.errors import AnalysisException
+
+    from vitrine.schemas import CATALOG_VIEW
+
+    row = spark.createDataFrame([(1, "x", "b", 1.0, 1.0, 1.0, 1, 0, "in_stock", 1, "Standard", "<$50", 0.5, None,
+                                  None, None)], CATALOG_VIEW)
+    path = str(tmp_path / "export")
+    exports.export_catalog_csv(row, path)
+    with pytest.raises(AnalysisException):
+        exports.export_catalog_csv(row, path)
+    assert exports.export_catalog_csv(row, str(tmp_path / "export2")).count() == 1
