@@ -9,6 +9,7 @@ cell of bounded size, and a cell returns one row per linked member.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -24,18 +25,20 @@ SMALL_CELL = 24
 
 LINKS_SCHEMA = "id long, other long, links long"
 
-# match(rows, left, right) says which of the row pairs (left[i], right[i]) link.
-Match = Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]
-# cross(rows, left, right) is the matrix of links of all left with all right rows.
-Cross = Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]
+# prepare(rows) turns the rows' own columns into whatever the next two compare.
+Prepare = Callable[[pd.DataFrame], Any]
+# match(prepared, left, right) says which of the row pairs (left[i], right[i]) link.
+Match = Callable[[Any, np.ndarray, np.ndarray], np.ndarray]
+# cross(prepared, left, right) is the matrix of links of all left with all right rows.
+Cross = Callable[[Any, np.ndarray, np.ndarray], np.ndarray]
 
 
-def link_within_buckets(members: DataFrame, match: Match, cross: Cross,
+def link_within_buckets(members: DataFrame, prepare: Prepare, match: Match, cross: Cross,
                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Links among the rows that share a bucket: (id, other, links).
 
     ``members`` has ``bucket``, ``id``, ``weight`` (rows that the member stands
-    for) and whatever columns the two functions read. Each returned row says
+    for) and whatever columns ``prepare`` reads. Each returned row says
     that ``id`` is in one group with ``other``; the ``links`` of an id add up
     to the weights of the members that it links with. A bucket of m members is
     compared in cells of at most two chunks, each a unit of its own for Spark.
@@ -61,15 +64,15 @@ def link_within_buckets(members: DataFrame, match: Match, cross: Cross,
             cell = rows[["bucket", "_lo", "_hi"]].to_numpy()
             last = int(np.flatnonzero((cell != cell[-1]).any(axis=1)).max(initial=-1)) + 1
             if last:
-                yield _linked(rows.iloc[:last].reset_index(drop=True), match, cross)
+                yield _linked(rows.iloc[:last].reset_index(drop=True), prepare, match, cross)
             rest = rows.iloc[last:].reset_index(drop=True)
         if rest is not None and len(rest):
-            yield _linked(rest, match, cross)
+            yield _linked(rest, prepare, match, cross)
 
     return cells.mapInPandas(link, LINKS_SCHEMA)
 
 
-def _linked(rows: pd.DataFrame, match: Match, cross: Cross) -> pd.DataFrame:
+def _linked(rows: pd.DataFrame, prepare: Prepare, match: Match, cross: Cross) -> pd.DataFrame:
     """The links in some whole cells, whose rows lie next to each other."""
     ids, weight = rows["id"].to_numpy(), rows["weight"].to_numpy()
     chunk = rows["_chunk"].to_numpy()
@@ -79,14 +82,14 @@ def _linked(rows: pd.DataFrame, match: Match, cross: Cross) -> pd.DataFrame:
     sizes = np.diff(np.r_[starts, len(rows)])
     number = np.repeat(np.arange(len(starts)), sizes)
     small = np.repeat(sizes <= SMALL_CELL, sizes)
-    out = []
+    prepared, out = prepare(rows), []
     for shift in range(1, int(sizes[sizes <= SMALL_CELL].max(initial=0))):
         a = np.flatnonzero((number[:-shift] == number[shift:]) & small[:-shift])
         b = a + shift
         keep = within[a] | (chunk[a] != chunk[b])
         a, b = a[keep], b[keep]
         if len(a):
-            hit = match(rows, a, b)
+            hit = match(prepared, a, b)
             a, b = a[hit], b[hit]
             out += [(ids[a], ids[b], weight[b]), (ids[b], ids[a], weight[a])]
     for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL]):
@@ -97,7 +100,7 @@ def _linked(rows: pd.DataFrame, match: Match, cross: Cross) -> pd.DataFrame:
             left, right = span[chunk[span] == chunk[start]], span[chunk[span] != chunk[start]]
         if not len(left) or not len(right):
             continue
-        linked = cross(rows, left, right)
+        linked = cross(prepared, left, right)
         if within[start]:
             np.fill_diagonal(linked, False)
         links = np.zeros(len(rows), dtype=np.int64)

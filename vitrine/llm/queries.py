@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm import bpe, curve_packing, language_id, line_dedup, quality_rules, simhash_dedup
+from vitrine.llm import (
+    bpe,
+    curve_packing,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    page_text,
+    quality_rules,
+    sharding,
+    simhash_dedup,
+)
 from vitrine.llm.frames import read_table
 
 
@@ -36,3 +46,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality_rules.quality_report(read_table(spark, root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings that point almost the same way."""
+    return embedding_dedup.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extracted(read_table(spark, root, "pages"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and place of every document, by a balanced slot map."""
+    return sharding.sharded(read_table(spark, root, "documents"))

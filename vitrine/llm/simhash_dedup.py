@@ -87,15 +87,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     keys = [F.xxhash64(F.lit(k), F.col("fp").bitwiseAND(F.lit(mask))) for k, mask in enumerate(_block_masks(blocks, max_bits))]
     members = nodes.select("id", "fp", F.lit(1).cast("long").alias("weight"), F.explode(F.array(*keys)).alias("bucket"))
 
-    def match(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        fp = rows["fp"].to_numpy().view(np.uint64)
+    def match(fp: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.bitwise_count(fp[left] ^ fp[right]) <= max_bits
 
-    def cross(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        fp = rows["fp"].to_numpy().view(np.uint64)
+    def cross(fp: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.bitwise_count(fp[left][:, None] ^ fp[right][None, :]) <= max_bits
 
-    groups = connected_components(link_within_buckets(members, match, cross), "id", "other")
+    links = link_within_buckets(members, lambda rows: rows["fp"].to_numpy().view(np.uint64), match, cross)
+    groups = connected_components(links, "id", "other")
     component = saved(
         nodes.join(groups, "id", "left").select("fp", F.coalesce("component_id", "id").alias("component_id")),
         "fingerprint-groups",
