@@ -27,8 +27,6 @@ TABLES = 16
 PROJECTIONS = 10
 STEP = 2.0
 
-NODES_SCHEMA = "id long, weight long, label long, vector array<double>, keys array<long>"
-
 
 class Vectors(NamedTuple):
     """Rows of a cell as arrays: unit vectors, their bucket in every table, the table
@@ -53,7 +51,16 @@ def bucket_keys(unit: np.ndarray) -> np.ndarray:
     """The bucket of each unit vector in every table."""
     directions, offsets, factors = _projections(unit.shape[1])
     steps = np.floor((unit @ directions + offsets) / STEP).astype(np.int64)
-    return (steps.reshape(len(unit), TABLES, PROJECTIONS) * factors).sum(axis=2)
+    keys = (steps.reshape(len(unit), TABLES, PROJECTIONS) * factors).sum(axis=2)
+    return (keys ^ (keys >> 32)).astype(np.int32)
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1 in double precision, by their largest number first so
+    that the squares of very large or small ones stay finite."""
+    vectors = vectors.astype(np.float64)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -66,7 +73,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     vectors are compared once, however many rows have them. Repeated rows count as
     rows of their own; other columns are ignored; an empty table gives no rows.
     """
-    rows = embeddings.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = embeddings.select("vec_id", F.col("label").cast("long").alias("label"), "embedding")
     usable = F.col("label").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     distinct = (
@@ -77,23 +84,22 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["embedding"].map(len)):
-                vectors = np.stack(part["embedding"].to_numpy())
-                # Scaled first, so that squares of very large or small numbers stay finite.
-                vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-                unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                keys = bucket_keys(unit_vectors(np.stack(part["embedding"].to_numpy())))
                 yield pd.DataFrame({"id": part["id"], "weight": part["weight"], "label": part["label"],
-                                    "vector": list(unit), "keys": list(bucket_keys(unit))})
+                                    "vector": part["embedding"], "keys": list(keys)})
 
-    nodes = saved(distinct.mapInPandas(hashed, NODES_SCHEMA), "vectors")
-    members = nodes.select("*", F.posexplode("keys").alias("table", "key")).withColumn(
-        "bucket", F.xxhash64("label", F.size("vector"), "table", "key"))
+    kind = embeddings.schema["embedding"].dataType.simpleString()
+    nodes = saved(distinct.mapInPandas(hashed, f"id long, weight long, label long, vector {kind}, keys array<int>"), "vectors")
+    members = nodes.select("id", "weight", F.posexplode("keys").alias("table", "key"), "label", F.size("vector").alias("size")).select(
+        "id", "weight", "table", F.xxhash64("label", "size", "table", "key").alias("bucket"))
 
     def prepare(part: pd.DataFrame) -> Vectors:
         sizes = part["vector"].map(len).to_numpy()
-        unit = np.zeros((len(part), sizes.max()))
+        vectors = np.zeros((len(part), sizes.max()))
         for row, vector in enumerate(part["vector"]):
-            unit[row, :len(vector)] = vector
-        return Vectors(unit, np.stack(part["keys"].to_numpy()), part["table"].to_numpy(), np.stack([part["label"].to_numpy(), sizes], axis=1))
+            vectors[row, :len(vector)] = vector
+        return Vectors(unit_vectors(vectors), np.stack(part["keys"].to_numpy()), part["table"].to_numpy(),
+                       np.stack([part["label"].to_numpy(), sizes], axis=1))
 
     def match(v: Vectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # A pair counts in the first table that has it in one bucket.
@@ -107,7 +113,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
             linked &= v.keys[left, table][:, None] != v.keys[right, table][None, :]
         return linked & (v.kind[left][:, None] == v.kind[right][None, :]).all(axis=2)
 
-    links = saved(link_within_buckets(members, prepare, match, cross), "vector-links")
+    links = saved(link_within_buckets(members, prepare, match, cross, nodes.drop("weight")), "vector-links")
     groups = connected_components(links, "id", "other")
     linked = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = saved(

@@ -34,11 +34,12 @@ Cross = Callable[[Any, np.ndarray, np.ndarray], np.ndarray]
 
 
 def link_within_buckets(members: DataFrame, prepare: Prepare, match: Match, cross: Cross,
-                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                        payload: DataFrame | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Links among the rows that share a bucket: (id, other, links).
 
     ``members`` has ``bucket``, ``id``, ``weight`` (rows that the member stands
-    for) and whatever columns ``prepare`` reads. Each returned row says
+    for) and whatever columns ``prepare`` reads; wide ones come from ``payload``, by
+    id, and travel only with members that share their bucket. Each returned row says
     that ``id`` is in one group with ``other``; the ``links`` of an id add up
     to the weights of the members that it links with. A bucket of m members is
     compared in cells of at most two chunks, each a unit of its own for Spark.
@@ -53,9 +54,10 @@ def link_within_buckets(members: DataFrame, prepare: Prepare, match: Match, cros
         .withColumn("_lo", F.least("_chunk", "_with"))
         .withColumn("_hi", F.greatest("_chunk", "_with"))
         .drop("_n", "_chunks", "_with")
-        .repartition("bucket", "_lo", "_hi")
-        .sortWithinPartitions("bucket", "_lo", "_hi")
     )
+    if payload is not None:
+        cells = cells.join(payload, "id")
+    cells = cells.repartition("bucket", "_lo", "_hi").sortWithinPartitions("bucket", "_lo", "_hi")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
