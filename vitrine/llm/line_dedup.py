@@ -72,7 +72,8 @@ def repeated_chunks(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) ->
         "repeated-hashes",
     )
     # Only chunks whose hash repeats go on, with their text for the comparison.
-    repeats = saved(found.join(first, "hash"), "repeated-chunks")
+    # Neither list below has a bound, so both are joined by sorting, never broadcast.
+    repeats = saved(found.join(first.hint("merge"), "hash"), "repeated-chunks")
     here = F.struct("doc_id", "chunk")
     original = repeats.where(here == F.col("first")).select("hash", F.col("body").alias("original")).dropDuplicates(["hash"])
     return (
@@ -86,7 +87,7 @@ def without_repeats(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) ->
     whose name is returned: how many chunks went."""
     removed, key = free_name(docs, "removed"), free_name(docs, "chunks_of")
     cuts = repeated_chunks(docs, min_chunk_words).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("chunk").alias(removed))
-    rows = docs.join(saved(cuts, "chunk-cuts"), F.col("doc_id") == F.col(key), "left").drop(key)
+    rows = docs.join(saved(cuts, "chunk-cuts").hint("merge"), F.col("doc_id") == F.col(key), "left").drop(key)
     kept = F.array_join(F.filter(line_chunks(F.col("text")), lambda x, k: ~F.array_contains(F.col(removed), k)), "\n")
     return rows.withColumns({
         "text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(kept),
