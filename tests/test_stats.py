@@ -10,9 +10,7 @@ import pytest
 from vitrine.functions import stats
 
 
-@pytest.mark.parametrize("limit", [100_000, 50])
-def test_exact_quantiles(spark, monkeypatch, limit):
-    monkeypatch.setattr(stats, "DISTINCT_LIMIT", limit)
+def test_exact_quantiles(spark):
     rng = random.Random(7)
     values = [rng.choice([0.0, 1.5, 2.25]) if rng.random() < 0.3 else rng.uniform(-50, 500) for _ in range(3001)]
     values += [None] * 17

@@ -108,3 +108,10 @@ def _after_first(c: Column, marker: str) -> Column:
     """Text after the first ``marker`` up to the next fence (or the end)."""
     tail = F.substring(c, F.locate(marker, c) + F.lit(len(marker)), F.lit(1 << 30))
     return F.try_element_at(F.split(tail, "```", 2), F.lit(1))
+
+
+def plain_number(text) -> Column:
+    """A number written in digits as a double; NULL for any other text, such as
+    the suffixed literals (``50D``) that a cast alone accepts."""
+    text = col_(text)
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))

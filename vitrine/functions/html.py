@@ -22,10 +22,14 @@ from vitrine.functions.columns import col_, strip_ws
 # Separator that cannot occur in decoded text nodes (a NUL character).
 _SEP = "\u0000"
 
-_SCRIPT = r"(?is)<script\b[^>]*>.*?(?:</script\s*>|$)"
-_STYLE = r"(?is)<style\b[^>]*>.*?(?:</style\s*>|$)"
-_COMMENT = r"(?s)<!--.*?(?:-->|$)"
-_TAG = r"</?[A-Za-z!?/][^>]*>"
+# The rest of a tag, whose quoted values may hold ">".
+_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_SOME = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?"""
+_TAG = rf"</?[A-Za-z!?/]{_REST}>"
+# Comments, scripts and styles in one pattern: what opens first hides the others.
+_INVISIBLE = rf"(?is)<!--.*?(?:-->|\z)|<(script|style)\b{_REST}>.*?(?:</\1\s*>|\z)"
+_SCRIPT_OR_COMMENT = rf"(?is)(<script\b{_REST}>.*?(?:</script\s*>|\z))|<!--.*?(?:-->|\z)"
+_QUOTED = r"""("[^"]*"|'[^']*')"""
 
 
 def _make_unescape():
@@ -70,9 +74,9 @@ def resolve_url(base, ref) -> Column:
 
 
 def strip_invisible(c) -> Column:
-    """Markup with scripts, styles and comments removed."""
-    c = col_(c)
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(c, _SCRIPT, ""), _STYLE, ""), _COMMENT, "")
+    """Markup with an empty tag in place of each script, style and comment, so
+    that the text on either side stays apart."""
+    return F.regexp_replace(col_(c), _INVISIBLE, "<!>")
 
 
 def raw_text_nodes(markup) -> Column:
@@ -122,8 +126,8 @@ def fragment_text(markup, sep: str = " ") -> Column:
 def body_markup(page) -> Column:
     """Inner markup of the ``<body>`` element ('' without one; an unclosed
     body runs to the end of the page)."""
-    page = col_(page)
-    inner = F.regexp_extract(page, r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|$)", 1)
+    page = strip_invisible(page)
+    inner = F.regexp_extract(page, rf"(?is)<body\b{_REST}>(.*?)(?:</body\s*>|\z)", 1)
     has_body = page.rlike(r"(?i)<body\b")
     return F.when(has_body, inner).otherwise(F.lit(""))
 
@@ -135,7 +139,7 @@ def page_text(page) -> Column:
 
 def first_element_markup(page, tag: str) -> Column:
     """Inner markup of the first ``<tag>`` element ('' without one)."""
-    return F.regexp_extract(col_(page), rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>", 1)
+    return F.regexp_extract(strip_invisible(page), rf"(?is)<{tag}\b{_REST}>(.*?)</{tag}\s*>", 1)
 
 
 def first_element_text(page, tag: str) -> Column:
@@ -147,10 +151,10 @@ def meta_content_raw(page, prop: str) -> Column:
     """``content`` of the first ``<meta property="prop">`` (either attribute
     order and quote style), not decoded; NULL when absent."""
     p = prop.replace(".", r"\.")
-    quoted = r"""("[^"]*"|'[^']*')"""
-    before = rf"""(?is)<meta\b[^>]*?\bproperty\s*=\s*["']{p}["'][^>]*?\bcontent\s*=\s*{quoted}"""
-    after = rf"""(?is)<meta\b[^>]*?\bcontent\s*=\s*{quoted}[^>]*?\bproperty\s*=\s*["']{p}["']"""
-    page = col_(page)
+    wanted = rf"""property\s*=\s*["']{p}["']"""
+    before = rf"""(?is)<meta\b{_SOME}\s{wanted}{_SOME}\scontent\s*=\s*{_QUOTED}"""
+    after = rf"""(?is)<meta\b{_SOME}\scontent\s*=\s*{_QUOTED}{_SOME}\s{wanted}"""
+    page = strip_invisible(page)
     raw = F.coalesce(
         F.nullif(F.regexp_extract(page, before, 1), F.lit("")),
         F.nullif(F.regexp_extract(page, after, 1), F.lit("")),
@@ -167,7 +171,7 @@ def anchor_hrefs(page) -> Column:
     """``href`` values of every ``<a>`` element (any attribute order, either
     quote style), entity-decoded."""
     quoted = F.regexp_extract_all(
-        col_(page), F.lit(r"""(?is)<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*')"""), 1
+        strip_invisible(page), F.lit(rf"(?is)<a\b{_SOME}\shref\s*=\s*{_QUOTED}"), 1
     )
     values = F.transform(quoted, lambda q: F.substring(q, 2, F.length(q) - F.lit(2)))
     decoded = decode_entities(F.array_join(values, _SEP))
@@ -175,9 +179,9 @@ def anchor_hrefs(page) -> Column:
 
 
 def jsonld_blocks(page) -> Column:
-    """Contents of the ``<script type="application/ld+json">`` elements."""
+    """Contents of the ``<script type="application/ld+json">`` elements outside comments."""
     return F.regexp_extract_all(
-        col_(page),
-        F.lit(r"""(?is)<script\b[^>]*?\btype\s*=\s*["']application/ld\+json["'][^>]*>(.*?)</script\s*>"""),
+        F.regexp_replace(col_(page), _SCRIPT_OR_COMMENT, "$1"),
+        F.lit(rf"""(?is)<script\b{_SOME}\stype\s*=\s*["']application/ld\+json["']{_REST}>(.*?)</script\s*>"""),
         1,
     )

@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a window without ``partitionBy`` moves all rows to one
 task. These helpers give the same answers with bounded driver and task memory:
-only per-bucket counts or a checked number of distinct values reach the driver.
+only one total per partition and the values asked for reach the driver.
 """
 
 from __future__ import annotations
@@ -15,22 +15,6 @@ from pyspark.sql import functions as F
 
 from vitrine.session import checkpoint_dir
 
-# Distinct values collected to the driver at most; beyond it the value range
-# is narrowed with bucket histograms first.
-DISTINCT_LIMIT = 100_000
-# Buckets per narrowing pass.
-BUCKETS = 4096
-
-
-def _pick(sorted_counts: list[tuple[float, int]], rank: int) -> float:
-    """Value at 0-based ``rank`` of the multiset given as sorted (value, count)."""
-    seen = 0
-    for value, cnt in sorted_counts:
-        seen += cnt
-        if rank < seen:
-            return value
-    raise IndexError(rank)
-
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Exact linearly interpolated quantiles of the non-NULL values of a column.
@@ -38,66 +22,38 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[floa
     The same definition as pandas' ``quantile`` and Spark's ``percentile``:
     position ``p * (n - 1)`` between the two neighbouring order statistics, so
     the median of an even count is the mean of the middle two.
-    """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    head = counts.limit(DISTINCT_LIMIT + 1).collect()
-    if len(head) <= DISTINCT_LIMIT:
-        pairs = sorted((r["v"], r["c"]) for r in head)
-        n = sum(c for _, c in pairs)
-        if n == 0:
-            return [None for _ in probs]
-        return [_interp(lambda k: _pick(pairs, k), n, p) for p in probs]
-    return [_interp(lambda k: _select_rank(values, k), _count(values), p) for p in probs]
-
-
-def _count(values: DataFrame) -> int:
-    return values.count()
 
-
-def _interp(kth, n: int, p: float) -> float | None:
-    if n == 0:
-        return None
-    pos = p * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    a = kth(lo)
-    if hi == lo:
-        return a
-    b = kth(hi)
-    return a + (b - a) * (pos - lo)
-
-
-def _select_rank(values: DataFrame, rank: int) -> float:
-    """The value at 0-based ``rank`` by repeated bucket narrowing.
-
-    Each pass counts rows per equal-width bucket of the current range (a
-    partial aggregate, at most ``BUCKETS`` rows to the driver) and keeps only
-    the bucket holding the rank, until few enough distinct values remain to
-    collect them.
+    Values are counted, and the counts sorted over range partitions. The driver
+    sees one total per partition and the order statistics asked for; each of them
+    is found by running totals inside its own partition.
     """
-    current = values
-    while True:
-        bounds = current.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-        if lo == hi:
-            return lo
-        head = current.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(DISTINCT_LIMIT + 1).collect()
-        if len(head) <= DISTINCT_LIMIT:
-            return _pick(sorted((r["v"], r["c"]) for r in head), rank)
-        bucket = F.least(
-            F.floor((F.col("v") - F.lit(lo)) / F.lit(hi - lo) * F.lit(BUCKETS)).cast("int"),
-            F.lit(BUCKETS - 1),
-        )
-        hist = sorted(
-            (r["b"], r["c"]) for r in current.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
-        )
-        below = 0
-        for b, c in hist:
-            if rank < below + c:
-                current = current.where(bucket == F.lit(b))
-                rank -= below
-                break
-            below += c
+    checkpoint_dir(df.sparkSession)
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = (
+        values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).repartitionByRange("v")
+        .withColumn("part", F.spark_partition_id()).checkpoint()
+    )
+    parts = counts.groupBy("part").agg(F.sum("c").alias("n")).orderBy("part").collect()
+    total = sum(r["n"] for r in parts)
+    if not total:
+        return [None for _ in probs]
+    ranks = sorted({k for p in probs for k in (math.floor(p * (total - 1)), math.ceil(p * (total - 1)))})
+    before, wanted = 0, []
+    for r in parts:
+        wanted += [(r["part"], k - before, k) for k in ranks if before <= k < before + r["n"]]
+        before += r["n"]
+    upto = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+    running = counts.where(F.col("part").isin([part for part, _, _ in wanted])).withColumn("upto", upto)
+    hits = [F.when((F.col("part") == part) & (F.col("upto") > k) & (F.col("upto") - F.col("c") <= k), F.lit(rank))
+            for part, k, rank in wanted]
+    found = running.select("v", F.explode(F.array_compact(F.array(*hits))).alias("rank")).collect()
+    at = {r["rank"]: r["v"] for r in found}
+
+    def quantile(p: float) -> float:
+        low, high = at[math.floor(p * (total - 1))], at[math.ceil(p * (total - 1))]
+        return low if low == high else low + (high - low) * (p * (total - 1) % 1)
+
+    return [quantile(p) for p in probs]
 
 
 def global_row_number(df: DataFrame, order, name: str = "row_no") -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine import schemas
 from vitrine.functions import columns as C
 from vitrine.functions.stats import exact_quantiles
 
@@ -217,3 +218,17 @@ def scoring_inputs(products: DataFrame, weights: dict | None = None) -> DataFram
     return scored.withColumn(
         "target", F.when(boost, F.col("ml_score") * F.lit(1.1)).otherwise(F.col("ml_score"))
     ).drop("reviews_count")
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, columns: Sequence[str] = tuple(schemas.SNAPSHOT_COLUMNS)) -> DataFrame:
+    """Products that differ between two catalog snapshots: added, removed, or
+    changed with the names of the columns that differ. Two NULLs are equal, and
+    so are two NaNs."""
+    old = before.select("product_id", F.struct(*columns).alias("old"))
+    new = after.select("product_id", F.struct(*columns).alias("new"))
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    rows = old.join(new, "product_id", "full").select("product_id", status.alias("status"), F.array_compact(F.array(*differs)).alias("changed"))
+    same_side = F.col("status") != F.lit("changed")
+    return rows.where(same_side | (F.size("changed") > 0)).withColumn(
+        "changed", F.when(same_side, F.array().cast("array<string>")).otherwise(F.col("changed")))

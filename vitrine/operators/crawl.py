@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import html as H
-from vitrine.functions.columns import host_key, scheme_authority, strip_ws, url_authority
+from vitrine.functions.columns import host_key, plain_number, scheme_authority, strip_ws, url_authority
 from vitrine.functions.stats import global_row_number
 
 # ---------------------------------------------------------------------------
@@ -104,7 +104,8 @@ def home_url(site_url) -> Column:
 def detect_platform(seeds: DataFrame, resolved: DataFrame) -> DataFrame:
     """Platform of each distinct seeded site from its home page and URL."""
     sites = seeds.select("site_url").distinct().withColumn("home", home_url(F.col("site_url")))
-    pages = resolved.select(F.col("url").alias("home"), "body")
+    # Only home pages: the filter on the URL reaches the scan, below the shuffle.
+    pages = resolved.where(F.col("url").endswith("/")).select(F.col("url").alias("home"), "body")
     joined = sites.join(pages, "home", "left")
     body = F.lower(F.col("body"))
     url = F.col("site_url")
@@ -164,7 +165,8 @@ def _feed_pages(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) ->
     ).withColumn(
         "url", F.concat(F.col("base"), F.lit(f"/products.json?limit={FEED_PAGE_SIZE}&page="), F.col("page").cast("string"))
     )
-    with_body = pages.join(resolved.select("url", "body"), "url", "left")
+    feeds = resolved.where(F.col("url").contains("/products.json?")).select("url", "body")
+    with_body = pages.join(feeds, "url", "left")
     v = F.try_parse_json("body")
     items = F.when(
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
@@ -202,7 +204,7 @@ def feed_items(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> D
     variant = F.variant_get(item, "$.variants[0]", "variant")
     price_v = F.variant_get(variant, "$.price", "variant")
     price_text = _vtext(price_v)
-    price = F.when(variant.isNull() | price_text.isNull(), F.lit(0.0)).otherwise(price_text.try_cast("double"))
+    price = F.when(variant.isNull() | price_text.isNull(), F.lit(0.0)).otherwise(plain_number(price_text))
     available = F.try_variant_get(variant, "$.available", "boolean")
     body_html = _vtext(F.variant_get(item, "$.body_html", "variant"))
     return exploded.select(
@@ -233,11 +235,12 @@ def sitemap_links(shops: DataFrame, resolved: DataFrame) -> DataFrame:
     base = shops.where(F.col("platform") == F.lit("shopify")).select(
         "shop_id", F.concat(scheme_authority("shop_url"), F.lit("/sitemap_products_1.xml")).alias("url")
     )
-    bodies = base.join(resolved.where(F.col("body").isNotNull()).select("url", "body"), "url")
-    locs = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<loc>(.*?)</loc>"), 1)
+    sitemaps = resolved.where(F.col("url").endswith("/sitemap_products_1.xml") & F.col("body").isNotNull())
+    bodies = base.join(sitemaps.select("url", "body"), "url")
+    locs = F.regexp_extract_all(F.col("body"), F.lit(r"<loc>([^<]*)</loc>"), 1)
     kept = F.filter(
         locs,
-        lambda x: ~x.contains("<") & x.rlike(r"^https?://") & x.contains("/products/"),
+        lambda x: x.rlike(r"^https?://") & x.contains("/products/"),
     )
     return bodies.select("shop_id", F.posexplode(kept).alias("pos", "link")).select(
         "shop_id", (F.col("pos") + F.lit(1)).cast("int").alias("position"), "link"
@@ -347,8 +350,8 @@ def page_fields(resolved: DataFrame) -> DataFrame:
         F.when(has, _vtext(_first_if_list(_jsonld_value(b, "$.image")))).otherwise(
             F.try_element_at(F.col("_og_image"), F.lit(1))
         ).alias("image_url_main"),
-        F.when(has, _vtext(F.variant_get(offer, "$.price", "variant")).try_cast("double")).otherwise(
-            F.try_element_at(F.col("_price"), F.lit(1)).try_cast("double")
+        F.when(has, plain_number(_vtext(F.variant_get(offer, "$.price", "variant")))).otherwise(
+            plain_number(F.try_element_at(F.col("_price"), F.lit(1)))
         ).alias("current_price"),
         availability.alias("availability"),
     )

@@ -120,13 +120,13 @@ FOOTWEAR_QUESTION = (
 def model_filter(listings: DataFrame, models: Sequence[Callable[[str, str], str]],
                  partitions: int | None = None) -> DataFrame:
     """Listings a model confirms as footwear: one yes/no question per row
-    from its name and the first 150 description characters; kept when the
+    from its name and whole description; kept when the
     upper-cased reply contains ``YES``; a failed call rejects the row. Run
     it after the cheap keyword filter."""
     prompts = listings.withColumn(
         "prompt",
         F.format_string(FOOTWEAR_QUESTION, F.coalesce("product_name", F.lit("")),
-                        F.substring(F.coalesce("description_raw", F.lit("")), 1, 150)),
+                        F.coalesce("description_raw", F.lit(""))),
     )
     answered = batch_infer(prompts, models, partitions=partitions)
     keep = F.coalesce(F.upper("reply").contains("YES"), F.lit(False))

@@ -20,12 +20,14 @@ def export_catalog_csv(rows: DataFrame, path: str, single_file: bool = True) ->
     """
     out = rows.select(*[F.col(f.name) for f in schemas.CATALOG_VIEW.fields])
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     (
         out.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .csv(path)
     )

@@ -237,23 +237,19 @@ def best_brand(view: DataFrame) -> DataFrame:
 
 def market_summary(view: DataFrame) -> DataFrame:
     """One line digest of the catalog for a written market report."""
-    kpis = catalog_kpis(view)
-    # One row at most: the best brand is a driver scalar, not a join.
-    best = best_brand(view).first()
-    joined = kpis.withColumn("best", F.lit(best["brand"] if best else None).cast("string"))
-    text = F.format_string(
-        "Catalog: %d products, %d brands. Avg AI Score: %s/100. Median Price: $%s. "
-        "Top Brand by Score: %s. Masterpiece tier (90+): %d products. In Stock: %d/%d SKUs.",
-        F.col("products"),
-        F.col("brands"),
-        F.format_string("%.1f", F.bround("mean_score", 1)),
-        F.format_string("%.0f", F.bround("median_price", 0)),
-        F.col("best"),
-        F.col("masterpiece"),
-        F.col("in_stock"),
-        F.col("products"),
-    )
-    return joined.select(text.alias("summary"))
+    # Two single rows. Python rounds the exact value of a double, ties to even.
+    kpis, best = catalog_kpis(view).first(), best_brand(view).first()
+
+    def rounded(value: float | None, digits: int) -> str:
+        return "null" if value is None else f"{value:.{digits}f}"
+
+    text = (
+        f"Catalog: {kpis['products']} products, {kpis['brands']} brands. "
+        f"Avg AI Score: {rounded(kpis['mean_score'], 1)}/100. Median Price: ${rounded(kpis['median_price'], 0)}. "
+        f"Top Brand by Score: {best['brand'] if best else 'null'}. "
+        f"Masterpiece tier (90+): {kpis['masterpiece']} products. In Stock: {kpis['in_stock']}/{kpis['products']} SKUs."
+    )
+    return view.sparkSession.createDataFrame([(text,)], "summary string")
 
 
 def analyze_cluster(products: DataFrame, cluster_id: int) -> DataFrame:

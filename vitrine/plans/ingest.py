@@ -4,6 +4,7 @@ new product rows, with the shop registry kept up to date."""
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
 from vitrine.operators import ingest as ig
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import check_new_ids, read_table, snapshot
 
 
 def _resolved(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +47,14 @@ def upsert_shops(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """The registry with one new row per seeded shop name it lacks (exact match)."""
     seeds = clean_seeds(spark, root)
     platforms = cr.detect_platform(seeds, _resolved(spark, root))
-    return cr.upsert_shops(read_table(spark, root, "shops"), seeds, platforms, _run_ts(run_ts))
+    return _saved_registry(read_table(spark, root, "shops"), seeds, platforms, run_ts)
+
+
+def _saved_registry(shops: DataFrame, seeds: DataFrame, platforms: DataFrame, run_ts) -> DataFrame:
+    """The grown shop registry as a new snapshot whose new ids are checked."""
+    registry = snapshot(cr.upsert_shops(shops, seeds, platforms, _run_ts(run_ts)), "shops")
+    check_new_ids(shops, registry.join(shops, "shop_name", "left_anti"), "shop_id")
+    return registry
 
 
 def feed_page_range(spark: SparkSession, root: str, max_pages: int = 100) -> DataFrame:
@@ -102,59 +110,103 @@ def footwear_keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     return ig.footwear_keyword_filter(read_table(spark, root, "products"))
 
 
-def _sources(spark: SparkSession, root: str, shops: DataFrame | None = None,
-             resolved: DataFrame | None = None):
-    """Feed items, sitemap links, page records and the per-shop fallback,
-    each computed once and kept for the steps that reuse them."""
-    if resolved is None:
-        resolved = _resolved(spark, root).persist()
-    if shops is None:
-        shops = read_table(spark, root, "shops")
-    feed = cr.feed_items(shops, resolved).persist()
-    sitemap = cr.sitemap_links(shops, resolved).persist()
-    records = cr.page_product_records(resolved, shops).persist()
-    checks = en.footwear_model_check(read_table(spark, root, "model_replies"))
-    fallback = ig.source_fallback(shops, feed, sitemap, cr.collection_links_by_platform(resolved), records, checks).persist()
-    return feed, sitemap, records, fallback
+def _candidates(spark: SparkSession, root: str, shops: DataFrame | None = None):
+    """Feed items, sitemap links, page records and the footwear candidates. Each is
+    extracted once and written down; the crawl's bodies are never kept."""
+    resolved = _resolved(spark, root)
+    shops = read_table(spark, root, "shops") if shops is None else shops
+    feed = snapshot(cr.feed_items(shops, resolved), "feed-items")
+    sitemap = snapshot(cr.sitemap_links(shops, resolved), "sitemap-links")
+    records = snapshot(cr.page_product_records(resolved, shops), "page-records")
+    links = snapshot(cr.collection_links_by_platform(resolved), "listing-links")
+    return feed, sitemap, records, ig.fallback_candidates(shops, feed, sitemap, links, records)
+
+
+def _checks(spark: SparkSession, root: str) -> DataFrame:
+    return en.footwear_model_check(read_table(spark, root, "model_replies"))
 
 
 def source_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Per shop, the footwear candidates of its first source that yields any."""
-    return _sources(spark, root)[3]
+    return ig.source_fallback(_candidates(spark, root)[3], _checks(spark, root))
+
+
+def footwear_checks_due(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of the crawl that a model must still judge before they can enter the catalog."""
+    return ig.footwear_checks_due(_candidates(spark, root)[3], _checks(spark, root))
 
 
 def ingest_caps(spark: SparkSession, root: str, per_shop: int | None = 1000, total: int | None = 500) -> DataFrame:
     """The crawler's caps: the first sitemap links per shop and the first products per run."""
-    _, sitemap, _, fallback = _sources(spark, root)
-    return ig.ingest_caps(fallback, sitemap, per_shop, total)
+    _, sitemap, _, candidates = _candidates(spark, root)
+    return ig.ingest_caps(ig.source_fallback(candidates, _checks(spark, root)), sitemap, per_shop, total)
 
 
 def append_products(spark: SparkSession, root: str, run_ts=None, per_shop: int | None = 1000,
                     total: int | None = 500) -> DataFrame:
-    """New product rows for candidates whose (shop, external id) the table does not hold yet."""
-    feed, sitemap, records, fallback = _sources(spark, root)
-    capped = ig.ingest_caps(fallback, sitemap, per_shop, total)
-    candidates = ig.candidate_records(capped, feed, records)
-    appended = ig.append_products(read_table(spark, root, "products"), candidates, _run_ts(run_ts))
-    return appended.select(*ig.APPEND_COLUMNS)
-
-
-def ingest_from(spark: SparkSession, root: str, products: DataFrame, run_ts=None) -> DataFrame:
-    """New product rows from the landed crawl under ``root`` against the
-    given product table: shops registered, listings extracted, filtered,
-    capped, de-duplicated against the table and numbered after its ids."""
+    """New product rows for candidates whose (shop, external id) the table does not hold yet,
+    written as an addition to it with ids checked against the stored ones."""
+    feed, sitemap, records, candidates = _candidates(spark, root)
+    capped = ig.ingest_caps(ig.source_fallback(candidates, _checks(spark, root)), sitemap, per_shop, total)
+    products = read_table(spark, root, "products")
+    added = _added(products, ig.append_products(products, ig.candidate_records(capped, feed, records), _run_ts(run_ts)))
+    return added.select(*ig.APPEND_COLUMNS)
+
+
+def _added(products: DataFrame, appended: DataFrame) -> DataFrame:
+    """New rows in the product table's schema, saved and with their ids checked."""
+    added = snapshot(ig.as_product_rows(appended), "new-products")
+    check_new_ids(products, added, "product_id")
+    return added
+
+
+class IngestRun(NamedTuple):
+    """What one crawl run found: the saved shop registry, its listings and the new product rows."""
+
+    shops: DataFrame
+    listings: DataFrame
+    added: DataFrame
+
+
+def ingest_from(spark: SparkSession, root: str, products: DataFrame, run_ts=None, shops: DataFrame | None = None,
+                per_shop: int | None = None, total: int | None = None) -> IngestRun:
+    """One crawl run over the landed tables under ``root`` against the given
+    product table and shop registry (the landed one by default).
+
+    New seeded shops are registered first and saved. Every listing that the table
+    lacks becomes a new row; ``per_shop`` sitemap links and ``total`` new rows may be
+    set as caps, the latter counted after stored listings are set aside.
+    """
     ts = _run_ts(run_ts)
-    resolved = _resolved(spark, root).persist()
     seeds = cr.clean_seeds(read_table(spark, root, "shop_sheet"))
-    shops = cr.upsert_shops(read_table(spark, root, "shops"), seeds, cr.detect_platform(seeds, resolved), ts).persist()
-    feed, sitemap, records, fallback = _sources(spark, root, shops, resolved)
-    capped = ig.ingest_caps(fallback, sitemap)
-    candidates = ig.candidate_records(capped, feed, records)
-    return ig.as_product_rows(ig.append_products(products, candidates, ts))
+    shops = read_table(spark, root, "shops") if shops is None else shops
+    registry = _saved_registry(shops, seeds, cr.detect_platform(seeds, _resolved(spark, root)), ts)
+    feed, sitemap, records, candidates = _candidates(spark, root, registry)
+    listings = snapshot(ig.source_fallback(candidates, _checks(spark, root)), "listings")
+    fresh = ig.new_listings(ig.ingest_caps(listings, sitemap, per_shop, None), products)
+    fresh = ig.ingest_caps(fresh, sitemap, None, total)
+    added = _added(products, ig.append_products(products, ig.candidate_records(fresh, feed, records), ts))
+    return IngestRun(registry, listings, added)
 
 
 def ingest_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """One crawl run over the landed tables: register new seeded shops, then
-    extract, filter, cap and append new listings; returns the new product
+    extract, filter and append every new listing; returns the new product
     rows in the product table's schema."""
-    return ingest_from(spark, root, read_table(spark, root, "products"), run_ts)
+    return ingest_from(spark, root, read_table(spark, root, "products"), run_ts).added
+
+
+def ingest_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Per shop name of the saved registry: whether it is new, and how many
+    listings a whole crawl run finds, already has and adds."""
+    stored, run = read_table(spark, root, "products"), ingest_from(spark, root, read_table(spark, root, "products"), run_ts)
+    pair = ["shop_id", "external_product_id"]
+    found = run.listings.where(F.col("external_product_id").isNotNull()).select(*pair).distinct()
+    held = stored.select(*pair).distinct().withColumn("held", F.lit(1))
+    new = run.added.select(*pair).withColumn("new", F.lit(1))
+    per_shop = found.join(held, pair, "left").join(new, pair, "left").groupBy("shop_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("held").alias("stored"), F.count("new").alias("added"))
+    known = read_table(spark, root, "shops").select("shop_name").distinct().withColumn("known", F.lit(True))
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("listings", "stored", "added")]
+    return run.shops.select("shop_id", "shop_name").distinct().join(per_shop, "shop_id", "left").groupBy("shop_name").agg(*counts).join(
+        known, "shop_name", "left").select("shop_name", F.col("known").isNull().alias("new_shop"), "listings", "stored", "added")

@@ -64,11 +64,19 @@ MODEL_REPLIES = struct(
     ("status", "string"), ("reply", "string"), ("called_at", "timestamp"),
 )
 
+# What enrichment and analysis write, in the order that audits list it.
+SNAPSHOT_COLUMNS = [
+    "is_enriched", "material", "sole_type", "closure", "gender", "short_description", "persona_json",
+    "ml_score", "cluster_id", "pca_x", "pca_y", "predicted_success",
+]
+PRODUCTS_BEFORE = StructType([PRODUCTS[name] for name in ["product_id", *SNAPSHOT_COLUMNS]])
+
 TABLES = {
     "shops": SHOPS,
     "shop_sheet": SHOP_SHEET,
     "crawl_responses": CRAWL_RESPONSES,
     "products": PRODUCTS,
+    "products_before": PRODUCTS_BEFORE,
     "model_replies": MODEL_REPLIES,
 }
 

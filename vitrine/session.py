@@ -64,16 +64,15 @@ def apply_sql_settings(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (a local session, as in tests) is a fresh private
-    folder made and registered.
+    A cluster names it in ``spark.checkpoint.dir``; that setting always wins,
+    then a folder given to ``setCheckpointDir``. Only when neither is set (a
+    local session, as in tests) is a fresh private folder made and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="vitrine-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import schemas
-from vitrine.session import ensure_result_settings
+from vitrine.session import ensure_result_settings, scratch_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -69,6 +69,19 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str
     return path
 
 
+def snapshot(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back."""
+    path = write_snapshot(df, scratch_path(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def check_new_ids(stored: DataFrame, added: DataFrame, key: str) -> None:
+    """Fail when an id of ``added`` is taken by a stored row or occurs twice."""
+    assert_unique(added, key)
+    if stored.join(added.select(key), key, "left_semi").limit(1).count():
+        raise ValueError(f"new values of {key} are already in use")
+
+
 def assert_unique(df: DataFrame, key: str | list[str]) -> None:
     """Fail when a key value occurs twice (one aggregate job, nothing collected)."""
     keys = [key] if isinstance(key, str) else list(key)

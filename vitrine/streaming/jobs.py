@@ -21,6 +21,10 @@ from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
 from vitrine.streaming.upserts import latest_by_key, read_deltas, write_delta
 
+# Write ids per micro-batch of the enrichment stream: its own write takes the
+# first, later passes over rows still pending the next ones.
+WRITES_PER_BATCH = 1 << 20
+
 ENRICH_SCHEMA = StructType([f for f in schemas.PRODUCTS.fields if f.name in en.ENRICH_COLUMNS])
 
 
@@ -59,15 +63,16 @@ def enrich_stream(spark: SparkSession, products_path: str, replies: DataFrame, s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = en.enrich_products(batch, replies).select(*en.ENRICH_COLUMNS)
-        write_delta(enriched, sink, batch_id)
+        write_delta(enriched, sink, batch_id * WRITES_PER_BATCH)
 
     _run(_read_stream(spark, products_path, schemas.PRODUCTS, max_files), handle, checkpoint)
 
 
 def retry_pending(spark: SparkSession, products: DataFrame, replies: DataFrame, sink: str) -> int:
     """A batch pass over products still pending in the sink: replies that
-    arrived since are applied and written as one more delta. Returns the
-    batch id used, or -1 when nothing is pending."""
+    arrived since are applied and written as one more delta, newer than the
+    last micro-batch and older than the next one. Returns the write id used, or
+    -1 when nothing is pending."""
     current = read_enriched(spark, sink)
     pending = current.where(F.col("is_enriched") == F.lit(False)).select("product_id")
     rows = products.join(pending, "product_id", "left_semi")

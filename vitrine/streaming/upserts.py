@@ -36,7 +36,9 @@ def read_deltas(spark: SparkSession, sink: str, schema: StructType, upto: int |
                                              StructField("write_id", StringType(), True)])
     try:
         df = spark.read.schema(full).option("basePath", sink).parquet(os.path.join(sink, "batch_id=*", "write_id=*"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No micro-batch has been written yet.
         return spark.createDataFrame([], full).drop("write_id")
     if upto is not None:
