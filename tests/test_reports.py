@@ -179,7 +179,7 @@ def test_upsert_and_append_are_idempotent(spark, sf001):
     assert appended.join(products, ["shop_id", "external_product_id"], "left_semi").count() == 0
     widened = products.unionByName(ig.as_product_rows(appended))
     capped = ingest_plan.ingest_caps(spark, sf001)
-    _, _, records, _ = ingest_plan._sources(spark, sf001)
+    _, _, records, _ = ingest_plan._candidates(spark, sf001)
     feed = cr.feed_items(read_table(spark, sf001, "shops"), resolved)
     again = ig.append_products(widened, ig.candidate_records(capped, feed, records), run_ts)
     assert again.count() == 0
