@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import columns as C
 from vitrine.functions.stats import exact_quantiles, global_row_number
 from vitrine.operators.catalog import facet_predicate
+from vitrine.sources.tables import snapshot
 
 # ---------------------------------------------------------------------------
 # Headline figures
@@ -352,7 +353,9 @@ def cluster_rank(view: DataFrame) -> DataFrame:
 def price_index(view: DataFrame) -> DataFrame:
     """Each product's price as a percentage of its cluster's mean price (a
     zero mean is replaced by 1)."""
-    means = view.groupBy("cluster_id").agg(F.avg("current_price").alias("cluster_mean_price"))
+    # Saved first: the planner then broadcasts the means if they are small, so that
+    # the catalog is not shuffled on a few clusters, and joins by sorting otherwise.
+    means = snapshot(view.groupBy("cluster_id").agg(F.avg("current_price").alias("cluster_mean_price")), "cluster-means")
     m = F.when(F.col("cluster_mean_price") == F.lit(0.0), F.lit(1.0)).otherwise(F.col("cluster_mean_price"))
     return view.select("product_id", "cluster_id", "current_price").join(means, "cluster_id").select(
         "product_id", "cluster_id", "cluster_mean_price",
@@ -362,7 +365,7 @@ def price_index(view: DataFrame) -> DataFrame:
 
 def cluster_benchmark(view: DataFrame) -> DataFrame:
     """Each product's three radar axes beside its cluster's."""
-    axes = view.groupBy("cluster_id").agg(*_radar("cluster_"))
+    axes = snapshot(view.groupBy("cluster_id").agg(*_radar("cluster_")), "cluster-axes")
     own = view.select(
         "product_id", "cluster_id",
         F.col("ml_score").alias("quality"),
