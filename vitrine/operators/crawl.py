@@ -262,25 +262,29 @@ def product_pages(resolved: DataFrame) -> DataFrame:
     return _html_pages(resolved).where(u.contains("/product/") | u.contains("/products/")).select("url", "body")
 
 
+def _page_links(resolved: DataFrame, patterns: dict[str, bool]) -> DataFrame:
+    """Distinct (page_url, link, for_shopify) of the anchors whose href contains a
+    pattern, with the pattern's flag. Every page is read once for all patterns."""
+    pages = _html_pages(resolved).select(F.col("url").alias("page_url"), H.anchor_hrefs("body").alias("hrefs"))
+    flags = F.array_compact(F.array(*[F.when(F.col("href").contains(p), F.lit(flag)) for p, flag in patterns.items()]))
+    links = pages.select("page_url", F.explode("hrefs").alias("href")).select(
+        "page_url", F.substring_index("href", "?", 1).alias("href"), F.explode(flags).alias("for_shopify")
+    )
+    return links.select("page_url", H.resolve_url("page_url", "href").alias("link"), "for_shopify").distinct()
+
+
 def collection_links(resolved: DataFrame, pattern: str = "/product/") -> DataFrame:
     """Distinct absolute product links in the anchors of each crawled HTML
     page: hrefs containing ``pattern``, cut at ``?``, resolved against the
     page URL."""
-    pages = _html_pages(resolved).select(F.col("url").alias("page_url"), H.anchor_hrefs("body").alias("hrefs"))
-    hrefs = F.filter("hrefs", lambda h: h.contains(pattern))
-    links = pages.select("page_url", F.explode(hrefs).alias("href")).select(
-        "page_url", F.substring_index("href", "?", 1).alias("href")
-    )
-    return links.select("page_url", H.resolve_url("page_url", "href").alias("link")).distinct()
+    return _page_links(resolved, {pattern: False}).drop("for_shopify")
 
 
 def collection_links_by_platform(resolved: DataFrame) -> DataFrame:
     """Listing-page links under both product patterns, tagged with the
     platform whose pattern found them (``/products/`` for Shopify shops,
     ``/product/`` for the others)."""
-    return collection_links(resolved, "/product/").withColumn("for_shopify", F.lit(False)).unionByName(
-        collection_links(resolved, "/products/").withColumn("for_shopify", F.lit(True))
-    )
+    return _page_links(resolved, {"/product/": False, "/products/": True})
 
 
 def page_text(resolved: DataFrame) -> DataFrame:
