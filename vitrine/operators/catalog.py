@@ -108,15 +108,16 @@ def text_search(view: DataFrame, pattern: str) -> DataFrame:
 # Scoring chain over the enriched rows
 
 
-def coerce_catalog(products: DataFrame) -> DataFrame:
+def coerce_catalog(products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Numeric clean-up: NaN prices become NULL, missing ratings and reviews 0,
-    and the in-stock flag."""
+    and the in-stock flag. ``keep`` names further columns to pass on."""
     return scored_set(products).select(
         "product_id",
         C.nan_to_null("current_price").alias("current_price"),
         C.zero_if_missing("rating_avg").alias("rating_avg"),
         F.coalesce("reviews_count", F.lit(0).cast("bigint")).alias("reviews_count"),
         C.in_stock_flag("stock_status").alias("in_stock"),
+        *keep,
     )
 
 
@@ -147,10 +148,10 @@ def _scaled(c: str, lo, hi, invert: bool = False) -> Column:
     return (F.lit(1.0) - frac) if invert else frac
 
 
-def _imputed_rows(products: DataFrame) -> DataFrame:
+def _imputed_rows(products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Coerced enriched rows with the missing prices filled (no join needed:
     the median is a scalar)."""
-    coerced = coerce_catalog(products)
+    coerced = coerce_catalog(products, keep)
     median = price_median(coerced)
     fill = F.lit(float(median) if median is not None else 0.0)
     return coerced.withColumn("current_price", F.coalesce("current_price", fill))
@@ -163,7 +164,7 @@ def minmax_features(products: DataFrame) -> DataFrame:
     return _minmax(_imputed_rows(products)).drop("reviews_count")
 
 
-def _minmax(rows: DataFrame) -> DataFrame:
+def _minmax(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     stats = rows.agg(
         F.min("current_price").alias("p_lo"), F.max("current_price").alias("p_hi"),
         F.min("rating_avg").alias("r_lo"), F.max("rating_avg").alias("r_hi"),
@@ -176,6 +177,7 @@ def _minmax(rows: DataFrame) -> DataFrame:
         _scaled("reviews_count", stats["v_lo"], stats["v_hi"]).alias("score_reviews"),
         "in_stock",
         "reviews_count",
+        *keep,
     )
 
 
@@ -206,14 +208,14 @@ def success_target(products: DataFrame, weights: dict | None = None) -> DataFram
     return scoring_inputs(products, weights).select("product_id", "ml_score", "target")
 
 
-def scoring_inputs(products: DataFrame, weights: dict | None = None) -> DataFrame:
+def scoring_inputs(products: DataFrame, weights: dict | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Everything the scoring stage derives per enriched row, in one pass over
-    the rows: the scaled inputs, the score, and the success label. Only three
-    scalar statistics (median price, median reviews, one min/max row) are
-    computed first."""
-    rows = _imputed_rows(products)
+    the rows: the scaled inputs, the score, and the success label, with the stored
+    columns that ``keep`` names. Only three scalar statistics (median price,
+    median reviews, one min/max row) are computed first."""
+    rows = _imputed_rows(products, keep)
     median = exact_quantiles(rows, "reviews_count", [0.5])[0]
-    scored = _minmax(rows).withColumn("ml_score", score_expression(weights))
+    scored = _minmax(rows, keep).withColumn("ml_score", score_expression(weights))
     boost = (F.col("reviews_count") > F.lit(median)) if median is not None else F.lit(False)
     return scored.withColumn(
         "target", F.when(boost, F.col("ml_score") * F.lit(1.1)).otherwise(F.col("ml_score"))

@@ -155,6 +155,16 @@ def shop_hosts(shops: DataFrame) -> DataFrame:
 FEED_PAGE_SIZE = 250
 
 
+def feed_url(base: str, page: str) -> Column:
+    """Address of a numbered feed page of the shop at ``base``."""
+    return F.concat(F.col(base), F.lit(f"/products.json?limit={FEED_PAGE_SIZE}&page="), F.col(page).cast("string"))
+
+
+def sitemap_url(base: str) -> Column:
+    """Address of the product sitemap of the shop at ``base``."""
+    return F.concat(F.col(base), F.lit("/sitemap_products_1.xml"))
+
+
 def _feed_pages(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> DataFrame:
     base = shops.where(F.col("platform") == F.lit("shopify")).select(
         "shop_id", "shop_name", scheme_authority("shop_url").alias("base")
@@ -162,9 +172,7 @@ def _feed_pages(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) ->
     pages = base.select(
         "shop_id", "shop_name", F.explode(F.sequence(F.lit(1), F.lit(int(max_pages)))).alias("page"),
         "base",
-    ).withColumn(
-        "url", F.concat(F.col("base"), F.lit(f"/products.json?limit={FEED_PAGE_SIZE}&page="), F.col("page").cast("string"))
-    )
+    ).withColumn("url", feed_url("base", "page"))
     feeds = resolved.where(F.col("url").contains("/products.json?")).select("url", "body")
     with_body = pages.join(feeds, "url", "left")
     v = F.try_parse_json("body")
@@ -233,8 +241,8 @@ def sitemap_links(shops: DataFrame, resolved: DataFrame) -> DataFrame:
     """Product links of each Shopify shop's product sitemap, in document
     order, repeats kept."""
     base = shops.where(F.col("platform") == F.lit("shopify")).select(
-        "shop_id", F.concat(scheme_authority("shop_url"), F.lit("/sitemap_products_1.xml")).alias("url")
-    )
+        "shop_id", scheme_authority("shop_url").alias("base")
+    ).select("shop_id", sitemap_url("base").alias("url"))
     sitemaps = resolved.where(F.col("url").endswith("/sitemap_products_1.xml") & F.col("body").isNotNull())
     bodies = base.join(sitemaps.select("url", "body"), "url")
     locs = F.regexp_extract_all(F.col("body"), F.lit(r"<loc>([^<]*)</loc>"), 1)
@@ -247,6 +255,46 @@ def sitemap_links(shops: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+# Why a URL is wanted, the first reason that applies.
+FRONTIER_KINDS = ["home", "feed", "sitemap", "collection", "product"]
+
+
+def crawl_frontier(seeds: DataFrame, shops: DataFrame, resolved: DataFrame, feed_pages: DataFrame, links: DataFrame,
+                   max_pages: int = 100, attempts: int = 3) -> DataFrame:
+    """URLs that the crawler still has to fetch, each with the reason and the attempts made.
+
+    Wanted are the seeded home and collection pages, the feed page after the last
+    one that each Shopify shop filled (``feed_pages``), its sitemap, and every product
+    page among ``links`` (a ``link`` column). A shop whose feed has items needs no
+    sitemap, collection or product page. URLs that were answered or tried
+    ``attempts`` times are left out.
+    """
+    last = feed_pages.groupBy("shop_id").agg(F.max("page").alias("last"))
+    shopify = shops.where(F.col("platform") == F.lit("shopify")).join(last, "shop_id", "left").select(
+        scheme_authority("shop_url").alias("base"), (F.coalesce("last", F.lit(0)) + F.lit(1)).alias("page"))
+    feed = shopify.where(F.col("page") <= F.lit(int(max_pages))).select(feed_url("base", "page").alias("url"))
+
+    def wanted(urls: DataFrame, kind: str) -> DataFrame:
+        return urls.toDF("url").select("url", F.lit(FRONTIER_KINDS.index(kind)).alias("kind"))
+
+    by_page = (
+        wanted(shopify.select(sitemap_url("base")), "sitemap")
+        .unionByName(wanted(seeds.select("women_collection_url"), "collection"))
+        .unionByName(wanted(links.select("link"), "product"))
+    )
+    # One row per host of a shop with a feed.
+    served = shops.join(last, "shop_id", "left_semi").select(host_key("shop_url").alias("host")).distinct()
+    by_page = by_page.withColumn("host", host_key("url")).join(served, "host", "left_anti").drop("host")
+    urls = (
+        by_page.unionByName(wanted(seeds.select(home_url(F.col("site_url"))), "home")).unionByName(wanted(feed, "feed"))
+        .where(F.col("url") != F.lit("")).groupBy("url").agg(F.min("kind").alias("kind"))
+    )
+    made = F.coalesce("attempts_seen", F.lit(0))
+    return urls.join(resolved.select("url", "ok_attempt", "attempts_seen"), "url", "left").where(
+        F.col("ok_attempt").isNull() & (made < F.lit(int(attempts)))
+    ).select("url", F.get(F.array(*map(F.lit, FRONTIER_KINDS)), F.col("kind")).alias("kind"), made.cast("int").alias("attempts"))
+
+
 # ---------------------------------------------------------------------------
 # Listing and product pages
 

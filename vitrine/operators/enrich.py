@@ -135,17 +135,17 @@ def model_filter(listings: DataFrame, models: Sequence[Callable[[str, str], str]
 
 PERSONA_QUESTION = (
     "Describe the typical buyer of this footwear as JSON with keys nom_persona, age_cible, style_vie, "
-    "traits_personnalite, occasion_port.\nProduct: %s\nBrand: %s"
+    "traits_personnalite, occasion_port.\nID: %s\nProduct: %s\nBrand: %s"
 )
 
 
 def generate_personas(enriched: DataFrame, models: Sequence[Callable[[str, str], str]],
                       partitions: int | None = None) -> DataFrame:
-    """One persona call per product (name and brand); the reply with any code
+    """One persona call per product (id, name and brand); the reply with any code
     fence removed, unvalidated, as ``persona_reply``."""
     prompts = enriched.select(
         "product_id",
-        F.format_string(PERSONA_QUESTION, F.coalesce("product_name", F.lit("")),
+        F.format_string(PERSONA_QUESTION, F.col("product_id").cast("string"), F.coalesce("product_name", F.lit("")),
                         F.coalesce("brand", F.lit(""))).alias("prompt"),
     )
     answered = batch_infer(prompts, models, partitions=partitions)

@@ -268,6 +268,32 @@ def analyze_cluster(products: DataFrame, cluster_id: int) -> DataFrame:
 # Page sizes the top-picks grid offers.
 TOP_PICK_SIZES = (6, 9, 12, 24)
 
+def facet_selections(view: DataFrame) -> DataFrame:
+    """The dashboard's figures for every choice of one brand or all, one cluster or
+    all, and any stock or in-stock only, so that changing a facet needs no new scan.
+
+    NULL stands for all brands or all clusters; products without a brand count under
+    all brands only. The rows are summed per brand, cluster and stock first, and the
+    wider selections add up these sums.
+    """
+    rows = view.where(facet_predicate())
+    sums = {"products": F.lit(1), "score": F.col("ml_score"), "price": F.col("current_price"), "rating": F.col("rating_avg"),
+            "reviews": F.col("reviews_count"), "masterpieces": (F.col("ml_score") >= F.lit(90.0)).cast("int")}
+    single = rows.groupBy("brand", "cluster_id", "in_stock").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    # A product in stock counts under both stock choices.
+    choices = F.when(F.col("in_stock") == F.lit(1), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    single = single.withColumn("in_stock_only", F.explode(choices))
+    stock, brand, cluster = (F.col(c) for c in ("in_stock_only", "brand", "cluster_id"))
+    wider = single.groupingSets(
+        [[stock, brand, cluster], [stock, brand], [stock, cluster], [stock]], stock, brand, cluster,
+    ).agg(F.grouping("brand").alias("all_brands"), *[F.sum(name).alias(name) for name in sums])
+    return wider.where((F.col("all_brands") == F.lit(1)) | brand.isNotNull()).select(
+        "brand", "cluster_id", "in_stock_only", "products",
+        *[(F.col(name) / F.col("products")).alias(f"mean_{name}") for name in ("score", "price", "rating")],
+        "reviews", "masterpieces",
+    )
+
+
 # Sort column and direction of each top-picks ordering.
 _SORTS = {
     "score": ("ml_score", False),
@@ -310,6 +336,9 @@ def top_products(products: DataFrame, limit: int = 5) -> DataFrame:
 
 # Width of the coarse score buckets used to spread a cluster's ranking work.
 _RANK_BUCKETS_PER_POINT = 1000
+# A (cluster, score) pair with more than one row in so many is joined by broadcast;
+# there can be no more such pairs than this number.
+_HOT_SHARE = 1000
 
 
 def cluster_rank(view: DataFrame) -> DataFrame:
@@ -321,7 +350,8 @@ def cluster_rank(view: DataFrame) -> DataFrame:
     (cluster, score) pairs: a running sum over coarse score buckets per
     cluster plus a running sum inside each bucket, so no task holds a whole
     cluster, and hot scores (such as every unscored row at 0) are counted
-    map-side. The counts are then joined back to the rows.
+    map-side. The ranks are then joined back to the rows: those of the few pairs
+    that hold a large share of the rows by broadcast, the others by their keys.
     """
     pairs = view.groupBy("cluster_id", "ml_score").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.withColumn(
@@ -339,11 +369,15 @@ def cluster_rank(view: DataFrame) -> DataFrame:
         "cluster_id", "ml_score", "bucket", "n",
         F.coalesce(F.sum("n").over(w_s.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("inner"),
     )
-    ranks = pairs.join(buckets, ["cluster_id", "bucket"]).select(
-        "cluster_id", "ml_score", "cluster_size",
+    ranks = snapshot(pairs.join(buckets, ["cluster_id", "bucket"]).select(
+        "cluster_id", "ml_score", "cluster_size", "n",
         (F.col("above") + F.col("inner") + (F.col("n") + F.lit(1)) / F.lit(2.0)).alias("rank"),
-    )
-    out = view.select("product_id", "cluster_id", "ml_score").join(ranks, ["cluster_id", "ml_score"])
+    ), "score-ranks")
+    keys, rows = ["cluster_id", "ml_score"], view.select("product_id", "cluster_id", "ml_score")
+    total = ranks.agg(F.sum("n")).first()[0] or 0
+    is_hot = F.col("n") * F.lit(_HOT_SHARE) > F.lit(total)
+    hot = F.broadcast(ranks.where(is_hot))
+    out = rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(ranks.where(~is_hot), keys))
     return out.select(
         "product_id", "cluster_id", "rank", F.col("cluster_size").cast("bigint").alias("cluster_size"),
         (F.col("rank") / F.col("cluster_size") * F.lit(100.0)).alias("top_pct"),

@@ -1,8 +1,6 @@
 WITH t AS ({scoring_inputs}),
 e AS (
-  SELECT t.target > 60 AS a, p.predicted_success > 60 AS q
-  FROM t JOIN products p ON p.product_id = t.product_id
-  WHERE p.is_enriched = true AND p.predicted_success IS NOT NULL
+  SELECT target > 60 AS a, predicted_success > 60 AS q FROM t WHERE predicted_success IS NOT NULL
 ),
 c AS (
   SELECT count(*)::DOUBLE AS n,

@@ -1,8 +1,6 @@
 WITH t AS ({scoring_inputs}),
 e AS (
-  SELECT t.target AS y, p.predicted_success AS p
-  FROM t JOIN products p ON p.product_id = t.product_id
-  WHERE p.is_enriched = true AND p.predicted_success IS NOT NULL
+  SELECT target AS y, predicted_success AS p FROM t WHERE predicted_success IS NOT NULL
 ),
 m AS (SELECT avg(y) AS my FROM e)
 SELECT count(*)::BIGINT AS n,

@@ -3,7 +3,8 @@ WITH c AS (
     CASE WHEN isnan(current_price) THEN NULL ELSE current_price END AS raw_price,
     CASE WHEN rating_avg IS NULL OR isnan(rating_avg) THEN 0.0::DOUBLE ELSE rating_avg END AS rating_avg,
     coalesce(reviews_count, 0)::BIGINT AS reviews_count,
-    coalesce((replace(lower(stock_status), '_', '') LIKE '%instock%')::INTEGER, 0) AS in_stock
+    coalesce((replace(lower(stock_status), '_', '') LIKE '%instock%')::INTEGER, 0) AS in_stock,
+    predicted_success
   FROM products WHERE is_enriched = true
 ),
 i AS (
@@ -16,7 +17,7 @@ b AS (
   FROM i
 ),
 f AS (
-  SELECT i.product_id, i.in_stock, i.reviews_count, b.v_med,
+  SELECT i.product_id, i.predicted_success, i.in_stock, i.reviews_count, b.v_med,
     CASE WHEN b.p_hi = b.p_lo THEN 1.0::DOUBLE ELSE 1.0::DOUBLE - (i.price - b.p_lo) / (b.p_hi - b.p_lo) END AS score_price,
     CASE WHEN b.r_hi = b.r_lo THEN 1.0::DOUBLE ELSE (i.rating_avg - b.r_lo) / (b.r_hi - b.r_lo) END AS score_rating,
     CASE WHEN b.v_hi = b.v_lo THEN 1.0::DOUBLE ELSE (i.reviews_count::DOUBLE - b.v_lo) / (b.v_hi - b.v_lo) END AS score_reviews

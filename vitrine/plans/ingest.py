@@ -72,6 +72,15 @@ def sitemap_links(spark: SparkSession, root: str) -> DataFrame:
     return cr.sitemap_links(read_table(spark, root, "shops"), _resolved(spark, root))
 
 
+def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Every URL that the crawler still has to fetch, from the shop list, the feeds and the links
+    found so far."""
+    shops, resolved = read_table(spark, root, "shops"), _resolved(spark, root)
+    pages = snapshot(cr.feed_page_range(shops, resolved), "feed-pages")
+    links = cr.sitemap_links(shops, resolved).select("link").unionByName(cr.collection_links(resolved).select("link"))
+    return cr.crawl_frontier(clean_seeds(spark, root), shops, resolved, pages, links)
+
+
 def collection_links(spark: SparkSession, root: str, pattern: str = "/product/") -> DataFrame:
     """Distinct absolute product links in the anchors of each crawled HTML page, query removed."""
     return cr.collection_links(_resolved(spark, root), pattern)

@@ -1,4 +1,8 @@
-"""Dashboard and tool queries over the stored product table."""
+"""Dashboard and tool queries over the stored product table.
+
+Jobs with ``**facets`` narrow their rows by the dashboard's choices first: ``brands``,
+``price_min``, ``price_max``, ``min_score``, ``clusters`` and ``in_stock_only``.
+"""
 
 from __future__ import annotations
 
@@ -36,10 +40,10 @@ def facet_filter(spark: SparkSession, root: str, **facets) -> DataFrame:
     return _faceted(spark, root, **facets)
 
 
-def text_search(spark: SparkSession, root: str, pattern: str = "boot") -> DataFrame:
+def text_search(spark: SparkSession, root: str, pattern: str = "boot", **facets) -> DataFrame:
     """Rows whose name or brand contains a match of a regular expression, ignoring case with
     Unicode case folding."""
-    return cat.text_search(_faceted(spark, root), pattern)
+    return cat.text_search(_faceted(spark, root, **facets), pattern)
 
 
 def catalog_kpis(spark: SparkSession, root: str, facets: dict | None = None) -> DataFrame:
@@ -64,34 +68,39 @@ def facet_domains(spark: SparkSession, root: str) -> DataFrame:
     return rep.facet_domains(_view(spark, root))
 
 
-def price_band_stats(spark: SparkSession, root: str) -> DataFrame:
+def facet_selections(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's figures for every choice of brand, cluster and stock at once."""
+    return rep.facet_selections(_view(spark, root))
+
+
+def price_band_stats(spark: SparkSession, root: str, **facets) -> DataFrame:
     """Count and mean score per non-empty price band, with the band's order."""
-    return rep.price_band_stats(_faceted(spark, root))
+    return rep.price_band_stats(_faceted(spark, root, **facets))
 
 
-def tier_counts(spark: SparkSession, root: str) -> DataFrame:
+def tier_counts(spark: SparkSession, root: str, **facets) -> DataFrame:
     """Count per score tier, all five tiers present, largest first."""
-    return rep.tier_counts(_faceted(spark, root))
+    return rep.tier_counts(_faceted(spark, root, **facets))
 
 
-def score_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+def score_histogram(spark: SparkSession, root: str, bins: int = 20, **facets) -> DataFrame:
     """Counts of scores in ``bins`` equal bins over [0, 100], every bin present."""
-    return rep.score_histogram(_faceted(spark, root), bins)
+    return rep.score_histogram(_faceted(spark, root, **facets), bins)
 
 
-def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+def cluster_sizes(spark: SparkSession, root: str, **facets) -> DataFrame:
     """Rows and percentage of all rows per cluster."""
-    return rep.cluster_sizes(_faceted(spark, root))
+    return rep.cluster_sizes(_faceted(spark, root, **facets))
 
 
-def cluster_stats(spark: SparkSession, root: str) -> DataFrame:
+def cluster_stats(spark: SparkSession, root: str, **facets) -> DataFrame:
     """Mean score and mean price (one decimal, half to even) and rows per cluster."""
-    return rep.cluster_stats(_faceted(spark, root))
+    return rep.cluster_stats(_faceted(spark, root, **facets))
 
 
-def cluster_radar(spark: SparkSession, root: str) -> DataFrame:
+def cluster_radar(spark: SparkSession, root: str, **facets) -> DataFrame:
     """Radar axes per cluster: mean score, capped price index and rating on a 100 scale."""
-    return rep.cluster_radar(_faceted(spark, root))
+    return rep.cluster_radar(_faceted(spark, root, **facets))
 
 
 def brand_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -119,9 +128,9 @@ def analyze_cluster(spark: SparkSession, root: str, cluster_id: int = 0) -> Data
     return rep.analyze_cluster(_products(spark, root), cluster_id)
 
 
-def top_picks(spark: SparkSession, root: str, by: str = "score", n: int = 9) -> DataFrame:
+def top_picks(spark: SparkSession, root: str, by: str = "score", n: int = 9, **facets) -> DataFrame:
     """The first ``n`` rows by a chosen sort (ties by product id), ranked."""
-    return rep.top_picks(_faceted(spark, root), by, n)
+    return rep.top_picks(_faceted(spark, root, **facets), by, n)
 
 
 def top_products(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
@@ -155,9 +164,9 @@ def product_detail(spark: SparkSession, root: str, product_id: int | None = None
     return rep.product_detail(cat.catalog_view(products), products, product_id)
 
 
-def scatter_points(spark: SparkSession, root: str, view: str = "price") -> DataFrame:
+def scatter_points(spark: SparkSession, root: str, view: str = "price", **facets) -> DataFrame:
     """Point sets for the dashboard scatter views: price, rating or the style map."""
-    return rep.scatter_points(_faceted(spark, root), view)
+    return rep.scatter_points(_faceted(spark, root, **facets), view)
 
 
 def enrichment_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from vitrine import schemas
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
-from vitrine.streaming.upserts import latest_by_key, read_deltas, write_delta
+from vitrine.streaming.upserts import finished_writes, latest_by_key, read_deltas, write_delta
 
 # Write ids per micro-batch of the enrichment stream: its own write takes the
 # first, later passes over rows still pending the next ones.
@@ -78,8 +78,7 @@ def retry_pending(spark: SparkSession, products: DataFrame, replies: DataFrame,
     rows = products.join(pending, "product_id", "left_semi")
     if rows.limit(1).count() == 0:
         return -1
-    top = read_deltas(spark, sink, ENRICH_SCHEMA).agg(F.max("batch_id")).first()[0]
-    batch_id = int(top or 0) + 1
+    batch_id = max(finished_writes(spark, sink), default=0) + 1
     write_delta(en.enrich_products(rows, replies).select(*en.ENRICH_COLUMNS), sink, batch_id)
     return batch_id
 

@@ -13,39 +13,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def delta_path(sink: str, batch_id: int) -> str:
-    """A new folder for one attempt at writing a micro-batch."""
-    write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+WRITES = StructType([StructField("batch_id", LongType(), True), StructField("write_id", StringType(), True)])
+
+
+def delta_path(sink: str, batch_id: int, write_id: str) -> str:
+    """The folder of one attempt at writing a micro-batch."""
     return os.path.join(sink, f"batch_id={int(batch_id)}", f"write_id={write_id}")
 
 
 def write_delta(df: DataFrame, sink: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows into a folder of its own. A replayed
     batch writes the same rows again into a newer folder; readers use only the
-    newest committed write of each batch, so a replay never
-    duplicates or changes rows and nothing is ever deleted."""
+    newest finished write of each batch, so a replay never
+    duplicates or changes rows and nothing is ever deleted. A write is finished
+    once the sink's log of writes has it."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(delta_path(sink, batch_id))
+    write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer.parquet(delta_path(sink, batch_id, write_id))
+    entry = df.sparkSession.createDataFrame([(int(batch_id), write_id)], WRITES)
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(sink, "writes"))
 
 
-def read_deltas(spark: SparkSession, sink: str, schema: StructType, upto: int | None = None) -> DataFrame:
-    """All delta rows with their ``batch_id`` (optionally up to a batch)."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True),
-                                             StructField("write_id", StringType(), True)])
+def finished_writes(spark: SparkSession, sink: str, upto: int | None = None) -> dict[int, str]:
+    """The newest finished write of each batch (optionally up to a batch): one
+    entry per micro-batch, read from the log without opening any delta."""
     try:
-        df = spark.read.schema(full).option("basePath", sink).parquet(os.path.join(sink, "batch_id=*", "write_id=*"))
+        log = spark.read.schema(WRITES).parquet(os.path.join(sink, "writes"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        # No micro-batch has been written yet.
-        return spark.createDataFrame([], full).drop("write_id")
+        return {}
     if upto is not None:
-        df = df.where(F.col("batch_id") <= F.lit(int(upto)))
-    # The newest committed write of each batch (one row per batch id).
-    newest = df.groupBy("batch_id").agg(F.max("write_id").alias("write_id"))
-    return df.join(newest, ["batch_id", "write_id"], "left_semi").drop("write_id")
+        log = log.where(F.col("batch_id") <= F.lit(int(upto)))
+    return dict(log.groupBy("batch_id").agg(F.max("write_id")).collect())
+
+
+def read_deltas(spark: SparkSession, sink: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """All delta rows with their ``batch_id`` (optionally up to a batch)."""
+    full = StructType([*schema.fields, *WRITES.fields])
+    paths = [delta_path(sink, *write) for write in finished_writes(spark, sink, upto).items()]
+    if not paths:
+        return spark.createDataFrame([], full).drop("write_id")
+    return spark.read.schema(full).option("basePath", sink).parquet(*paths).drop("write_id")
 
 
 def latest_by_key(deltas: DataFrame, keys: list[str], present_col: str | None = None) -> DataFrame:
