@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 import re
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 import regex
@@ -128,15 +128,25 @@ def test_page_text(crawl):
     assert got == want
 
 
-def test_collection_links(crawl):
+def test_collection_links(spark, root, crawl):
     responses, resolved = crawl
-    want = set()
-    for url, body in _html_pages(resolved).items():
-        for href in parse_links(body).hrefs:
-            if "/product/" in href:
-                want.add((url, urljoin(url, href.split("?", 1)[0])))
-    got = {(r["page_url"], r["link"]) for r in cr.collection_links(cr.resolve_responses(responses)).collect()}
-    assert got == want
+    shops = read_table(spark, root, "shops")
+
+    def host(url):
+        return re.sub(r"^www\.", "", urlsplit(url or "").netloc.lower())
+
+    platforms = {}
+    for s in sorted(shops.collect(), key=lambda s: -s["shop_id"]):
+        platforms[host(s["shop_url"])] = s["platform"]
+    for pattern in (None, "/product/"):
+        want = set()
+        for url, body in _html_pages(resolved).items():
+            own = "/products/" if platforms.get(host(url)) == "shopify" else "/product/"
+            for href in parse_links(body).hrefs:
+                if (pattern or own) in href:
+                    want.add((url, urljoin(url, href.split("?", 1)[0])))
+        links = cr.collection_links(cr.resolve_responses(responses), shops, pattern).collect()
+        assert {(r["page_url"], r["link"]) for r in links} == want and len(links) == len(want) > 0
 
 
 def _json_value(v):

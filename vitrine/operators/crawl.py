@@ -143,9 +143,10 @@ def upsert_shops(shops: DataFrame, seeds: DataFrame, platforms: DataFrame, run_t
 
 
 def shop_hosts(shops: DataFrame) -> DataFrame:
-    """One row per shop host: the smallest shop id registered on it and its name."""
+    """One row per shop host: the smallest shop id registered on it, its name and platform."""
     return shops.groupBy(host_key("shop_url").alias("host")).agg(
-        F.min("shop_id").alias("shop_id"), F.min_by("shop_name", "shop_id").alias("shop_name")
+        F.min("shop_id").alias("shop_id"), F.min_by("shop_name", "shop_id").alias("shop_name"),
+        F.min_by("platform", "shop_id").alias("platform"),
     )
 
 
@@ -310,29 +311,24 @@ def product_pages(resolved: DataFrame) -> DataFrame:
     return _html_pages(resolved).where(u.contains("/product/") | u.contains("/products/")).select("url", "body")
 
 
-def _page_links(resolved: DataFrame, patterns: dict[str, bool]) -> DataFrame:
-    """Distinct (page_url, link, for_shopify) of the anchors whose href contains a
-    pattern, with the pattern's flag. Every page is read once for all patterns."""
-    pages = _html_pages(resolved).select(F.col("url").alias("page_url"), H.anchor_hrefs("body").alias("hrefs"))
-    flags = F.array_compact(F.array(*[F.when(F.col("href").contains(p), F.lit(flag)) for p, flag in patterns.items()]))
-    links = pages.select("page_url", F.explode("hrefs").alias("href")).select(
-        "page_url", F.substring_index("href", "?", 1).alias("href"), F.explode(flags).alias("for_shopify")
-    )
-    return links.select("page_url", H.resolve_url("page_url", "href").alias("link"), "for_shopify").distinct()
-
-
-def collection_links(resolved: DataFrame, pattern: str = "/product/") -> DataFrame:
+def collection_links(resolved: DataFrame, shops: DataFrame, pattern: str | None = None) -> DataFrame:
     """Distinct absolute product links in the anchors of each crawled HTML
-    page: hrefs containing ``pattern``, cut at ``?``, resolved against the
-    page URL."""
-    return _page_links(resolved, {pattern: False}).drop("for_shopify")
-
-
-def collection_links_by_platform(resolved: DataFrame) -> DataFrame:
-    """Listing-page links under both product patterns, tagged with the
-    platform whose pattern found them (``/products/`` for Shopify shops,
-    ``/product/`` for the others)."""
-    return _page_links(resolved, {"/product/": False, "/products/": True})
+    page: hrefs that contain the product pattern of the page's shop
+    (``/products/`` on Shopify, else ``/product/``) or the given ``pattern``, cut
+    at ``?`` and resolved against the page URL."""
+    pages = _html_pages(resolved).select(
+        F.col("url").alias("page_url"), host_key("url").alias("host"), H.anchor_hrefs("body").alias("hrefs"))
+    links = pages.select("page_url", "host", F.explode("hrefs").alias("href"))
+    if pattern is not None:
+        links = links.where(F.col("href").contains(pattern))
+    else:
+        # Few anchors lead to products; only these are joined with the shops.
+        shopify_link, other_link = F.col("href").contains("/products/"), F.col("href").contains("/product/")
+        on_shopify = F.coalesce(F.col("platform") == F.lit("shopify"), F.lit(False))
+        links = links.where(shopify_link | other_link).join(shop_hosts(shops), "host", "left").where(
+            F.when(on_shopify, shopify_link).otherwise(other_link))
+    links = links.select("page_url", F.substring_index("href", "?", 1).alias("href"))
+    return links.select("page_url", H.resolve_url("page_url", "href").alias("link")).distinct()
 
 
 def page_text(resolved: DataFrame) -> DataFrame:

@@ -77,13 +77,13 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     found so far."""
     shops, resolved = read_table(spark, root, "shops"), _resolved(spark, root)
     pages = snapshot(cr.feed_page_range(shops, resolved), "feed-pages")
-    links = cr.sitemap_links(shops, resolved).select("link").unionByName(cr.collection_links(resolved).select("link"))
+    links = cr.sitemap_links(shops, resolved).select("link").unionByName(cr.collection_links(resolved, shops).select("link"))
     return cr.crawl_frontier(clean_seeds(spark, root), shops, resolved, pages, links)
 
 
-def collection_links(spark: SparkSession, root: str, pattern: str = "/product/") -> DataFrame:
+def collection_links(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """Distinct absolute product links in the anchors of each crawled HTML page, query removed."""
-    return cr.collection_links(_resolved(spark, root), pattern)
+    return cr.collection_links(_resolved(spark, root), read_table(spark, root, "shops"), pattern)
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _candidates(spark: SparkSession, root: str, shops: DataFrame | None = None):
     feed = snapshot(cr.feed_items(shops, resolved), "feed-items")
     sitemap = snapshot(cr.sitemap_links(shops, resolved), "sitemap-links")
     records = snapshot(cr.page_product_records(resolved, shops), "page-records")
-    links = snapshot(cr.collection_links_by_platform(resolved), "listing-links")
+    links = snapshot(cr.collection_links(resolved, shops), "listing-links")
     return feed, sitemap, records, ig.fallback_candidates(shops, feed, sitemap, links, records)
 
 
