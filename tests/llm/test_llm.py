@@ -92,6 +92,12 @@ def test_archive_audit_finds_the_damage(spark):
     rows = [(f"file-{k // 40}", k, bytes([k % 251]) * (1000 + 97 * k)) for k in range(120)] + [("file-0", 500, None)]
     records = spark.createDataFrame(rows, "archive string, record_id long, content binary")
     index = warc_fixity.record_index(records).cache()
+    place: dict[str, int] = {}
+    starts = {}
+    for archive, record, content in sorted(rows, key=lambda r: r[:2]):
+        starts[record] = place.get(archive, 0)
+        place[archive] = starts[record] + len(content or b"")
+    assert {r["record_id"]: r["offset"] for r in index.collect()} == starts
     assert warc_fixity.audit(index, index).count() == 0
     other = index.where("record_id <> 7").withColumn("digest", F.when(F.col("record_id") == 60, "bad").otherwise(F.col("digest")))
     extra = index.limit(1).withColumns({"record_id": F.lit(900).cast("long"), "archive": F.lit("file-9")})

@@ -8,7 +8,7 @@ equal; elsewhere only the branches that differ are followed down to the records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitrine.llm.frames import saved
@@ -24,12 +24,23 @@ def record_index(records: DataFrame) -> DataFrame:
     The records of an archive file follow one another by record_id. Contents are
     hashed where they are read and take no part in the shuffle. Null content is
     empty; rows without an archive or record_id are no records and are left out.
+    Offsets add up over ranges of records, so that an archive of any size spreads
+    over many tasks.
     """
     content = F.coalesce(F.col("content").cast("binary"), F.lit("").cast("binary"))
     sized = records.where("archive IS NOT NULL AND record_id IS NOT NULL").select(
         "archive", "record_id", F.octet_length(content).cast("long").alias("length"), F.sha2(content, 256).alias("digest"))
-    so_far = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return sized.withColumn("offset", F.coalesce(F.sum("length").over(so_far), F.lit(0)))
+    ordered = saved(
+        sized.repartitionByRange("archive", "record_id", "digest").withColumn("part", F.spark_partition_id()), "record-sizes")
+
+    def before(total: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(total).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = ordered.groupBy("archive", "part").agg(F.sum("length").alias("bytes"))
+    parts = parts.select("archive", "part", before("bytes", Window.partitionBy("archive").orderBy("part")).alias("start"))
+    inside = before("length", Window.partitionBy("archive", "part").orderBy("record_id", "digest"))
+    return ordered.withColumn("inside", inside).join(parts, ["archive", "part"]).select(
+        "archive", "record_id", "length", "digest", (F.col("start") + F.col("inside")).alias("offset"))
 
 
 def _joined(*parts: str) -> Column:
