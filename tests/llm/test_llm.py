@@ -108,6 +108,15 @@ def test_archive_audit_finds_the_damage(spark):
     assert warc_fixity.audit(index, index.unionByName(index.where("record_id = 3"))).first()["finding"] == "changed"
 
 
+def test_archive_audit_of_a_copy_with_lost_and_shortened_records(spark):
+    # Made-up records; the copy is damaged on purpose and indexed by itself.
+    rows = [(f"file-{k // 60}", k, bytes([k]) * (3000 + 97 * k)) for k in range(120)] + [("file-0", 5, b"again")]
+    copy = [(a, k, c[:10] if k == 70 else c) for a, k, c in rows if k != 7]
+    indexes = [warc_fixity.record_index(spark.createDataFrame(x, "archive string, record_id long, content binary")) for x in (rows, copy)]
+    assert {(r["record_id"], r["finding"]) for r in warc_fixity.audit(*indexes).collect()} == {(7, "missing"), (70, "changed")}
+    assert warc_fixity.audit(indexes[0], indexes[0]).count() == 0
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal(16)

@@ -76,6 +76,12 @@ def _as_high(levels: list[DataFrame], height: int) -> list[DataFrame]:
     return levels
 
 
+def _placed(index: DataFrame, places: DataFrame) -> DataFrame:
+    """``index`` with every record at its place, or where it lies if it has none."""
+    return index.select("archive", "record_id", "offset", "length", "digest").join(places, ["archive", "record_id"], "left").withColumn(
+        "offset", F.coalesce("place", "offset")).drop("place")
+
+
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which two copies of an archive differ.
 
@@ -83,8 +89,13 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     ``record_index`` or a stored index. Returns archive, offset, record_id, ``finding``
     (``changed``, ``missing`` from the replica, or ``extra`` in it) and both digests.
     Equal copies, two empty ones included, give no rows. Other columns are ignored.
+
+    A lost or shortened record moves all that follow it in its file, so the records of
+    both copies are compared at the offset where the primary first has their
+    record_id, and ``offset`` is that one; only an extra record has its own.
     """
-    left, right = hash_tree(primary), hash_tree(replica)
+    places = saved(primary.groupBy("archive", "record_id").agg(F.min("offset").alias("place")), "record-places")
+    left, right = hash_tree(_placed(primary, places)), hash_tree(_placed(replica, places))
     height = max(len(left), len(right))
     left, right = _as_high(left, height), _as_high(right, height)
     suspects = None
