@@ -218,6 +218,25 @@ def test_languages_held_out(spark, sf001, odd_docs, no_docs):
     assert {r["lang_pred"] for r in unlabelled} == {"und"}
 
 
+# Made up for the test: the same small story in languages that the documents do not have, and letters at random.
+OTHER_LANGUAGES = [
+    "Kaupungin vanha satama oli hiljainen, kun ensimmäiset kalastajat palasivat aamulla mereltä. He purkivat saaliinsa laiturille ja puhuivat säästä.",
+    "Sabah erkenden balıkçılar limana döndüler ve tuttukları balıkları iskeleye boşalttılar. Gece boyunca hava soğumuştu, herkes bundan söz ediyordu.",
+    "Wczesnym rankiem rybacy wrócili do portu i wyładowali swój połów na nabrzeże. W nocy zrobiło się zimniej i wszyscy o tym rozmawiali.",
+    "Рано утром рыбаки вернулись в гавань и выгрузили свой улов на причал. Ночью похолодало, и все говорили только об этом.",
+    "清晨，渔民们回到港口，把捕到的鱼卸在码头上。夜里天气变冷了，大家都在谈论这件事。",
+    "xqzv kjwq pfgh zzxk vbnm qwrt plkj hgfd zxcv mnbq wrtp lkjh gfds qzxw cvbn mplk jhgf dsqw rtzx",
+]
+
+
+def test_other_languages_go(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang").where("size(split(text, ' ')) >= 20")
+    others = spark.createDataFrame([(-k, t, None) for k, t in enumerate(OTHER_LANGUAGES, 1)], docs.schema)
+    for known in (docs, docs.where("lang = 'en'")):
+        kept = language_id.keep_recognised(known.unionByName(others)).cache()
+        assert kept.where("doc_id < 0").count() == 0 and kept.count() >= 0.995 * known.count()
+
+
 def test_quality_statistics(spark, odd_docs, no_docs):
     def brute(text):
         text = text or ""

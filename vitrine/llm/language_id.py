@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.frames import free_name, saved
-from vitrine.llm.ngrams import ngram_vector
+from vitrine.llm.ngrams import WIDTH, ngram_vector
 
 # Language code: family. A code that is not listed is a family of its own.
 FAMILIES = {
@@ -32,6 +33,10 @@ SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 # Under this score a text reads as none of the learned languages.
 MIN_SCORE = 0.3
+# So does a text less like each of them than this share of what their own texts are on average.
+MIN_LIKENESS = 1 / 3
+# Part of even chance in a language's trigram odds, for trigrams that its sample lacks.
+SMOOTHING = 0.5
 # Margins are steep: this many margins of 1 make a vote all but certain.
 STEEPNESS = 4.0
 
@@ -62,19 +67,29 @@ class Votes:
 
 @dataclass
 class LanguageModel:
-    """Machines between families, and those inside each family."""
+    """Machines between families, those inside each family, and a row of trigram
+    weights for each language.
+
+    The machines only tell the learned languages apart: a text in another one falls
+    on some side of each. The weights tell how much a text is like a language at all.
+    """
 
     families: Votes | None
     languages: dict[str, Votes]
+    profiles: np.ndarray
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """(language, score from 0 to 1, likeness); ``und`` without a letter.
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, score from 0 to 1); ``und`` without a letter."""
+        Likeness is that to the nearest language: 1 for its average text, 0 for
+        trigrams that are no likelier in it than by even chance.
+        """
         if self.families is None or not has_letter(text):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         vector = ngram_vector(text)
         family, first = self.families.choose(vector)
         language, second = self.languages[family].choose(vector)
-        return language, first * second
+        return language, first * second, float((self.profiles @ vector).max(initial=-np.inf) / max(vector.sum(), 1e-9))
 
 
 def has_letter(text: str | None) -> bool:
@@ -91,7 +106,7 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, fam
     rows = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return LanguageModel(None, {})
+        return LanguageModel(None, {}, np.zeros((0, WIDTH)))
     buckets = 1 << 30
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(buckets * min(1.0, sample_per_language / n)))))
 
@@ -110,11 +125,24 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, fam
         for row in sample.select("family", "lang").distinct().collect():
             inside.setdefault(row["family"], []).append(row["lang"])
         return LanguageModel(_fit_votes(sample, "family", sorted(inside)),
-                             {name: _fit_votes(sample, "lang", sorted(langs)) for name, langs in inside.items()})
+                             {name: _fit_votes(sample, "lang", sorted(langs)) for name, langs in inside.items()}, _profiles(sample))
     finally:
         sample.unpersist()
 
 
+def _profiles(sample: DataFrame) -> np.ndarray:
+    """Log odds of every trigram bucket in each language against even chance, scaled
+    so that the language's average text has 1."""
+    profiles = []
+    for row in sample.groupBy("lang").agg(Summarizer.mean(F.col("features")).alias("mean")).collect():
+        mean = row["mean"].toArray()
+        share = mean / max(mean.sum(), 1e-9)
+        odds = np.log((share * WIDTH + SMOOTHING) / (1 + SMOOTHING))
+        if share @ odds > 0:
+            profiles.append(odds / (share @ odds))
+    return np.array(profiles).reshape(-1, WIDTH)
+
+
 def _fit_votes(sample: DataFrame, column: str, labels: list[str]) -> Votes:
     """A linear support vector machine for every pair of labels."""
     pairs = list(combinations(range(len(labels)), 2))
@@ -127,13 +155,13 @@ def _fit_votes(sample: DataFrame, column: str, labels: list[str]) -> Votes:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> tuple[DataFrame, str]:
-    """``docs`` with one more column, whose name is returned: a struct of ``lang``
-    and ``score``. The name clashes with none of ``docs``."""
+    """``docs`` with one more column, whose name is returned: a struct of ``lang``,
+    ``score`` and ``likeness``. The name clashes with none of ``docs``."""
     name = free_name(docs, "predicted")
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, likeness double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score", "likeness"])
 
     return docs.withColumn(name, predict("text")), name
 
@@ -157,14 +185,17 @@ def languages(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     return rows.select("doc_id", held_out().alias("held_out"), F.col(f"{name}.lang").alias("lang_pred"), F.col(f"{name}.score").alias("score"))
 
 
-def keep_recognised(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_recognised(docs: DataFrame, min_score: float = MIN_SCORE, min_likeness: float = MIN_LIKENESS) -> DataFrame:
     """The rows of ``docs`` whose text reads as one of its languages, unchanged.
 
-    Texts without a letter and those scored under ``min_score`` go. If no row is
+    Texts without a letter, those scored under ``min_score`` and those less like every
+    learned language than ``min_likeness`` go. If no row is
     labelled there is nothing to judge by, and all rows stay.
     """
     model = fit(docs.where(~held_out()))
     if model.families is None:
         return docs
     rows, name = with_language(docs, model)
-    return rows.where((F.col(f"{name}.lang") != UNKNOWN) & (F.col(f"{name}.score") >= min_score)).drop(name)
+    return rows.where(
+        (F.col(f"{name}.lang") != UNKNOWN) & (F.col(f"{name}.score") >= min_score) & (F.col(f"{name}.likeness") >= min_likeness)
+    ).drop(name)
