@@ -205,6 +205,17 @@ def test_page_text(spark):
     assert page_text.extracted(table).count() == len(pages) and page_text.extracted(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">{}</div>', '<div id="page" class="no-comments"><div>{}</div></div>', "{}"])
+@pytest.mark.parametrize("article", [
+    '<article class="post related-posts-on">{}</article>', '<article><div class="share-enabled">{}</div></article>', "<main>{}</main>", "<div>{}</div>"])
+def test_names_of_wrappers_hide_no_article(wrapper, article):
+    story = "<p>The first part of a story.</p><p>And its second part, with an end.</p>"
+    side = '<div class="sidebar"><article>A teaser</article></div><div id="comments"><p>I like it</p></div>'
+    page = f"<body><nav>Home</nav>{wrapper.format(article.format(story) + side)}<footer>end</footer></body>"
+    assert page_text.main_text(page) == "The first part of a story.\nAnd its second part, with an end."
+
+
 def test_languages_held_out(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     rows = language_id.languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()

@@ -56,45 +56,100 @@ class Node:
     """One path of a page's tree: where it lies, and its blocks of text in order."""
 
     zone: int
-    noise: bool
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
+@dataclass
+class Element:
+    """A block element, and how much text it holds with all that is inside it."""
+
+    name: str
+    path: str
+    zone: int
+    parent: int
+    noise: bool
+    named: bool
+    size: int = 0
+
+
+def _is_noise(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is noise by its kind or role, and whether by its class or id."""
     if name in NOISE_ELEMENTS or (name == "header" and not in_article):
-        return True
+        return True, False
     if "=" not in attributes or name in ("html", "body", "main"):
-        return False
+        return False, False
+    named = False
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values)
         if key == "role" and value.lower() in NOISE_ROLES:
-            return True
+            return True, False
         if key in ("class", "id") and NOISE_NAMES.intersection(x.lower() for x in NAME_PARTS.findall(value)):
-            return True
-    return bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes))
+            named = True
+    return bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes)), named
+
+
+def _noise_by_name(elements: list[Element]) -> list[bool]:
+    """For every element, whether its class or id, or that of one around it, makes it noise.
+
+    Such names also stand on wrappers (``has-sidebar``, ``no-comments``), so they never
+    count on an element that is or holds the article, or most of the text of the
+    page or of the article. The article is the longest one, if it is no mere teaser
+    or comment beside longer text that no name marks.
+    """
+
+    def marks(spared: set[int]) -> list[bool]:
+        out: list[bool] = []
+        for k, x in enumerate(elements):
+            out.append(k > 0 and (out[x.parent] or (x.named and k not in spared)))
+        return out
+
+    if not any(x.named for x in elements):
+        return [False] * len(elements)
+    spared = {k for k, x in enumerate(elements) if 2 * x.size > elements[0].size}
+    # What an element holds itself is its size less that of its children.
+    own = [x.size for x in elements]
+    for x in elements[1:]:
+        own[x.parent] -= x.size
+    for zone in (1, 2):
+        marked = marks(spared)
+        plain = sum(size for size, noise in zip(own, marked) if not noise)
+        tops = [k for k, x in enumerate(elements) if k and x.zone == zone > elements[x.parent].zone and x.size]
+        best = max(tops, key=lambda k: elements[k].size, default=0)
+        if not best or (marked[best] and 2 * elements[best].size < plain):
+            continue
+        spared.update(k for k in tops if elements[k].path == elements[best].path)
+        inside = {best}
+        for k in range(best + 1, len(elements)):
+            if elements[k].parent in inside:
+                inside.add(k)
+                if 2 * elements[k].size > elements[best].size:
+                    spared.add(k)
+        while best:
+            spared.add(best)
+            best = elements[best].parent
+    return marks(spared)
 
 
 def page_nodes(page: str | None) -> dict[str, Node]:
-    """The nodes of a page that have text, by path.
+    """The nodes of a page that have text and are no noise, by path.
 
     Zone 2 is inside an article, 1 inside the main part, 0 elsewhere. Unclosed
     elements end where an enclosing one does; character references are decoded,
     and white space inside a block becomes one space.
     """
     nodes: dict[str, Node] = {}
-    # Open block elements: name, path, zone, noise.
-    stack = [("", "", 0, False)]
+    elements = [Element("", "", 0, 0, False, False)]
+    # Numbers of the open elements, and the blocks with theirs.
+    stack = [0]
+    blocks: list[tuple[int, str]] = []
     text: list[str] = []
-    number = 0
 
     def close_block() -> None:
-        nonlocal number
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if block:
-            _, path, zone, noise = stack[-1]
-            nodes.setdefault(path, Node(zone, noise)).blocks.append((number, block))
-            number += 1
+        if block and not elements[stack[-1]].noise:
+            blocks.append((stack[-1], block))
+            elements[stack[-1]].size += len(block)
 
     last = 0
     page = page or ""
@@ -110,23 +165,31 @@ def page_nodes(page: str | None) -> dict[str, Node]:
         close_block()
         if tag[2]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
+                if elements[stack[depth]].name == name:
                     del stack[depth:]
                     break
             continue
-        if name in SELF_ENDING and stack[-1][0] == name:
+        if name in SELF_ENDING and elements[stack[-1]].name == name:
             stack.pop()
-        elif stack[-1][0] == "p":
+        elif elements[stack[-1]].name == "p":
             stack.pop()
         if name in EMPTY:
             continue
-        _, path, zone, noise = stack[-1]
-        zone = max(zone, 2 if name == "article" or "articleBody" in tag[4] else 1 if name == "main" else 0)
+        outer = elements[stack[-1]]
+        zone = max(outer.zone, 2 if name == "article" or "articleBody" in tag[4] else 1 if name == "main" else 0)
         label = name if not (css := re.search(r"\bclass\s*=\s*[\"']?([^\"'>]*)", tag[4])) else f"{name}.{css[1].strip()}"
-        stack.append((name, f"{path}/{label}", zone, noise or _is_noise(name, tag[4], stack[-1][2] == 2)))
+        noise, named = _is_noise(name, tag[4], outer.zone == 2)
+        elements.append(Element(name, f"{outer.path}/{label}", zone, stack[-1], outer.noise or noise, named))
+        stack.append(len(elements) - 1)
     if last < len(page):
         text.append(page[last:])
     close_block()
+    for x in reversed(elements[1:]):
+        elements[x.parent].size += x.size
+    marked = _noise_by_name(elements)
+    for number, (k, block) in enumerate(blocks):
+        if not marked[k]:
+            nodes.setdefault(elements[k].path, Node(elements[k].zone)).blocks.append((number, block))
     return nodes
 
 
@@ -137,7 +200,7 @@ def main_text(page: str | None, cut: frozenset[str] = frozenset()) -> str:
     ``cut`` has the paths of low importance on the page's site. They are template, not
     the article itself, so they are cut only while most of the text stays.
     """
-    nodes = {path: node for path, node in page_nodes(page).items() if not node.noise}
+    nodes = page_nodes(page)
     zone = max((node.zone for node in nodes.values()), default=0)
     nodes = {path: node for path, node in nodes.items() if node.zone == zone}
     if cut:
@@ -171,9 +234,8 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"]):
                 number = xxhash.xxh3_64_intdigest(page.encode()) >> 1
                 for path, node in page_nodes(page).items():
-                    if not node.noise:
-                        blocks = {xxhash.xxh3_64_intdigest(text.encode()) >> 1 for _, text in node.blocks}
-                        rows.append((host, path, number, len(node.blocks), list(blocks)))
+                    blocks = {xxhash.xxh3_64_intdigest(text.encode()) >> 1 for _, text in node.blocks}
+                    rows.append((host, path, number, len(node.blocks), list(blocks)))
             yield pd.DataFrame(rows, columns=["host", "path", "page", "layout", "blocks"])
 
     seen = saved(
