@@ -188,6 +188,15 @@ def test_repeated_passages_go_once(spark, odd_docs, no_docs):
     assert chunks.where("NOT text <=> again").count() == 0
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    passage = "\n".join(prose(100 + k, 8) for k in range(50))
+    greeting = prose(90, 6)
+    texts = [f"{prose(80, 60)}\n{passage}\n{prose(81, 60)}\n{greeting}", f"{prose(82, 60)}\n{passage}\n{prose(83, 60)}\n{greeting}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: f"{prose(82, 60)}\n{prose(83, 60)}\n{greeting}"}
+
+
 PAGE = """<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="promo">Buy it</div>
 <p>Same words on every page of the site</p><article><header><h1>Story {0}</h1></header><p>First &amp; <b>bold</b>&nbsp; {0}
 <p title="a > b">Second {0}<script>var x = "</p>"</script></p><div id="comments"><p>I like it</p></div></article><footer>end</footer></body></html>"""

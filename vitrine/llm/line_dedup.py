@@ -3,13 +3,14 @@
 A rolling hash over neighbouring line hashes decides where a chunk of lines
 ends, so an inserted or deleted line moves only the boundaries next to it and
 the same passage gives the same chunks wherever it stands. A chunk that occurs
-again anywhere, byte for byte, is removed there; its first occurrence stays.
+again anywhere, byte for byte, is removed there if it and the repeated chunks next
+to it are long enough together; its first occurrence stays.
 All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.frames import free_name, saved
@@ -18,8 +19,8 @@ from vitrine.llm.frames import free_name, saved
 LINES_PER_CHUNK = 2
 # A line of so many words is a chunk of its own, whatever surrounds it.
 LONG_LINE_WORDS = 50
-# Shorter chunks are left alone: greetings, licence lines and the like.
-MIN_CHUNK_WORDS = 25
+# Shorter repeated passages are left alone: greetings, licence lines and the like.
+MIN_PASSAGE_WORDS = 25
 
 
 def line_chunks(text: Column, lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
@@ -55,38 +56,41 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def repeated_chunks(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) -> DataFrame:
-    """Every chunk that repeats an earlier one byte for byte: (doc_id, chunk).
+def repeated_chunks(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
+    """Every chunk of a passage that repeats earlier text byte for byte: (doc_id, chunk).
 
-    ``chunk`` counts from 0 in its document. The first occurrence, by doc_id and
-    then by place, is not listed.
+    ``chunk`` counts from 0 in its document. The first occurrence of a chunk, by doc_id
+    and then by place, is no repeat. Repeats that follow one another are a passage,
+    which is listed if it has ``min_passage_words`` in all, however short its chunks.
     """
-    found = (
+    # Chunks travel as SHA-256 digests, which are equal only for equal bytes, never as text.
+    found = saved(
         docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("chunk", "body"))
-        .where(F.size(F.split(F.trim("body"), r"\s+")) >= min_chunk_words)
-        .withColumn("hash", F.xxhash64("body"))
+        .select("doc_id", "chunk", F.size(F.array_remove(F.split("body", r"\s+"), "")).alias("words"),
+                F.unhex(F.sha2("body", 256)).alias("digest")),
+        "line-chunks",
     )
     first = saved(
-        found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "chunk")).alias("first"))
-        .where("n > 1").select("hash", "first"),
-        "repeated-hashes",
+        found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "chunk")).alias("first"))
+        .where("n > 1").select("digest", "first"),
+        "repeated-digests",
     )
-    # Only chunks whose hash repeats go on, with their text for the comparison.
-    # Neither list below has a bound, so both are joined by sorting, never broadcast.
-    repeats = saved(found.join(first.hint("merge"), "hash"), "repeated-chunks")
-    here = F.struct("doc_id", "chunk")
-    original = repeats.where(here == F.col("first")).select("hash", F.col("body").alias("original")).dropDuplicates(["hash"])
-    return (
-        repeats.where(here != F.col("first")).join(saved(original, "original-chunks"), "hash")
-        .where(F.col("body") == F.col("original")).select("doc_id", "chunk").distinct()
+    # The list has no bound, so it is joined by sorting, never broadcast.
+    again = (
+        found.join(first.hint("merge"), "digest").where(F.struct("doc_id", "chunk") != F.col("first"))
+        .groupBy("doc_id", "chunk").agg(F.max("words").alias("words"))
     )
+    # Chunk number less rank is the same all along a passage.
+    passage = F.col("chunk") - F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
+    words = F.sum("words").over(Window.partitionBy("doc_id", "passage"))
+    return again.withColumn("passage", passage).withColumn("words", words).where(F.col("words") >= min_passage_words).select("doc_id", "chunk")
 
 
-def without_repeats(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) -> tuple[DataFrame, str]:
+def without_repeats(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WORDS) -> tuple[DataFrame, str]:
     """``docs`` with the repeated chunks cut from ``text``, and one more column,
     whose name is returned: how many chunks went."""
     removed, key = free_name(docs, "removed"), free_name(docs, "chunks_of")
-    cuts = repeated_chunks(docs, min_chunk_words).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("chunk").alias(removed))
+    cuts = repeated_chunks(docs, min_passage_words).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("chunk").alias(removed))
     rows = docs.join(saved(cuts, "chunk-cuts").hint("merge"), F.col("doc_id") == F.col(key), "left").drop(key)
     kept = F.array_join(F.filter(line_chunks(F.col("text")), lambda x, k: ~F.array_contains(F.col(removed), k)), "\n")
     return rows.withColumns({
@@ -95,7 +99,7 @@ def without_repeats(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) ->
     }), removed
 
 
-def deduplicated_lines(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) -> DataFrame:
+def deduplicated_lines(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """(doc_id, text, removed_chunks) of every row of ``docs``.
 
     A null text stays null and an empty one empty; a text that only repeats
@@ -103,14 +107,14 @@ def deduplicated_lines(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS)
     count as one document with the same cuts, so repeated rows stay equal. Other
     columns are ignored; an empty table gives no rows.
     """
-    rows, removed = without_repeats(docs.select("doc_id", "text"), min_chunk_words)
+    rows, removed = without_repeats(docs.select("doc_id", "text"), min_passage_words)
     return rows.select("doc_id", "text", F.col(removed).cast("long").alias("removed_chunks"))
 
 
-def drop_repeats(docs: DataFrame, min_chunk_words: int = MIN_CHUNK_WORDS) -> DataFrame:
+def drop_repeats(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut and ``n_chars``, where there is one, counted
     anew; a document of which nothing but white space is left goes."""
-    rows, removed = without_repeats(docs, min_chunk_words)
+    rows, removed = without_repeats(docs, min_passage_words)
     rows = rows.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
