@@ -171,12 +171,12 @@ class Tokenizer:
         number, codes, counts = self.known.__getitem__, [], []
         for text in texts:
             total = 0
-            for piece, special in self._pieces(text):
+            for piece, special in self.pieces(text):
                 if special is not None:
                     codes.append(np.array([-1 - special]))
                     total += 1
                     continue
-                for words in _split(piece):
+                for words in split_words(piece):
                     found = list(map(number, words))
                     codes.append(np.array(found, dtype=np.int64))
                     total += len(found)
@@ -198,7 +198,7 @@ class Tokenizer:
         upto = np.r_[0, ends][np.cumsum(counts, dtype=np.int64)] if len(counts) else np.zeros(0, dtype=np.int64)
         return ids, np.diff(np.r_[0, upto])
 
-    def _pieces(self, text: str) -> Iterator[tuple[str, int | None]]:
+    def pieces(self, text: str) -> Iterator[tuple[str, int | None]]:
         """The text between special tokens, and those tokens' ids."""
         if self.special_split is None or not any(x in text for x in self.special):
             yield text, None
@@ -212,7 +212,7 @@ class Tokenizer:
         return self.bytes[_spans(self.starts[ids], self.lengths[ids])].tobytes().decode("utf-8", "replace")
 
 
-def _split(text: str) -> Iterator[list[str]]:
+def split_words(text: str) -> Iterator[list[str]]:
     """The words of a text, a bounded stretch of it at a time."""
     pattern = PLAIN_WORDS if PLAIN_TEXT.fullmatch(text) else WORDS
     start = 0

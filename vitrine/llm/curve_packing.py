@@ -7,8 +7,8 @@ similar documents side by side; their tokens then fill sequence after sequence.
 
 from __future__ import annotations
 
-import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.bpe import BREAK, TOKENIZER_FILE, WORDS, Tokenizer
+from vitrine.llm.bpe import BREAK, TOKENIZER_FILE, WORDS, split_words, tokenizer
 from vitrine.llm.frames import saved
 from vitrine.llm.ngrams import WIDTH, ngram_vector
 
@@ -31,6 +31,9 @@ BITS = 16
 # The projected coordinates of unit vectors that get cells of their own.
 SPREAD = 3.0
 SPLIT_CHARS = 1 << 16
+# The encoder's word pattern overflows its stack on far longer runs of blanks than this.
+LONG_BLANKS = 20_000
+LONG_BLANK_RUN = re.compile(rf"\s{{{LONG_BLANKS}}}")
 
 PIECES_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -78,25 +81,44 @@ def curve_places(texts: pd.Series) -> pd.Series:
     return pd.Series(hilbert_index(cells.astype(np.int64)))
 
 
-@lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(path: str, words: str = WORDS.pattern) -> tiktoken.Encoding:
     """The vocabulary file's merges in the faster of the two installed encoders,
     which gives the same ids because they follow the order of the merges."""
-    model = Tokenizer(path)
+    model = tokenizer(path)
     own = set(model.special.values())
     ranks = {model.bytes[s:s + n].tobytes(): k for k, (s, n) in enumerate(zip(model.starts, model.lengths)) if k not in own}
-    return tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=model.special)
+    return tiktoken.Encoding(f"{path} {words}", pat_str=words, mergeable_ranks=ranks, special_tokens=model.special)
 
 
-def token_ids(text: str | None, path: str) -> np.ndarray:
-    """Ids of a whole text as 32-bit numbers, with the end-of-document id."""
-    text, model, parts, start = text or "", _encoding(path), [], 0
+def text_ids(text: str, path: str, special: bool = True) -> np.ndarray:
+    """Ids of a whole text; with ``special``, special tokens spelt out in it are those tokens."""
+    parts, start = [np.zeros(0, dtype=np.uint32)], 0
     while start < len(text):
         cut = BREAK.search(text, start + SPLIT_CHARS) if len(text) - start > SPLIT_CHARS else None
         end = cut.start() if cut else len(text)
-        parts.append(model.encode_to_numpy(text[start:end], allowed_special="all"))
-        start = end
-    return np.concatenate([*parts, [END_OF_DOCUMENT]]).astype("<u4")
+        piece, start = text[start:end], end
+        if len(piece) >= LONG_BLANKS and LONG_BLANK_RUN.search(piece):
+            parts += _word_by_word(piece, path, special)
+        else:
+            parts.append(_encoding(path).encode_to_numpy(piece, allowed_special="all" if special else set(), disallowed_special=()))
+    return np.concatenate(parts)
+
+
+def _word_by_word(text: str, path: str, special: bool) -> Iterator[np.ndarray]:
+    """Ids of a text with a run of blanks too long for the encoder's own word pattern."""
+    one_word = _encoding(path, "(?s).+")
+    for piece, number in tokenizer(path).pieces(text) if special else [(text, None)]:
+        if number is not None:
+            yield np.array([number], dtype=np.uint32)
+            continue
+        for words in split_words(piece):
+            yield from (one_word.encode_to_numpy(word, disallowed_special=()) for word in words)
+
+
+def token_ids(text: str | None, path: str) -> np.ndarray:
+    """Ids of a whole text as 32-bit numbers, with the end-of-document id."""
+    return np.concatenate([text_ids(text or "", path), [END_OF_DOCUMENT]]).astype("<u4")
 
 
 def packed(docs: DataFrame, tokenizer_path: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -14,6 +14,8 @@ from vitrine.llm import (
     quality_rules,
     sharding,
     simhash_dedup,
+    token_alignment,
+    toxicity,
 )
 from vitrine.llm.frames import read_table
 
@@ -61,3 +63,13 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard and place of every document, by a balanced slot map."""
     return sharding.sharded(read_table(spark, root, "documents"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from three quarters of the labels."""
+    return toxicity.toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return token_alignment.alignment_digests(read_table(spark, root, "documents"))
