@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm import (
     bpe,
+    collocations,
     curve_packing,
     embedding_dedup,
     language_id,
@@ -73,3 +74,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document."""
     return token_alignment.alignment_digests(read_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words occur together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
