@@ -186,10 +186,10 @@ def alignment_digests(docs: DataFrame, a_path: str | None = None, b_path: str |
     their own; an empty table gives no rows; other columns are ignored.
     """
     rows = saved(aligned(docs, a_path, b_path), "aligned-tokens")
-    # The planner broadcasts the counts only if their files are small.
     counts = saved(pair_counts(rows), "pair-ranks")
     links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    sums = links.join(counts, "pair").groupBy("row").agg(
+    # The counts have no proven bound, so they are joined by sorting, never broadcast.
+    sums = links.join(counts.hint("merge"), "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("docs")).alias("count_sum"))
     return rows.drop("pairs", "times").join(sums, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"),
