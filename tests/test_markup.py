@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
+from vitrine import schemas
 from vitrine.functions import html as H
 from vitrine.functions.columns import plain_number
 from vitrine.operators import crawl as cr
@@ -48,3 +51,28 @@ def test_sitemap_link_after_an_unclosed_one(spark):
     body = "<loc>x<loc>https://a.example/products/1</loc><loc>https://a.example/about</loc>"
     pages = spark.createDataFrame([("https://a.example/sitemap_products_1.xml", body)], "url string, body string")
     assert [r["link"] for r in cr.sitemap_links(shops, pages).collect()] == ["https://a.example/products/1"]
+
+
+# Made-up pages with tags of a million characters, or of nothing but open quotes.
+LONG = "x" * 1_000_000
+ODD_PAGES = {
+    "unquoted": f'<a data-x={LONG} href="/products/1">a</a>',
+    "quoted": f"<a title='{LONG}' href='/products/1'>a</a>",
+    "many": f"<a {'b ' * 500_000} href='/products/1'>a</a>",
+    "open quotes": '<a href="/products/1">a</a>' + '<a href=" <meta \' <script " <h1 ' * 30_000,
+    "open tags": '<a href="/products/1">a</a>' + "<a <h1> <meta <script" * 50_000,
+}
+
+
+@pytest.mark.parametrize("kind", ODD_PAGES)
+def test_very_long_and_unclosed_tags(spark, kind):
+    page = f"<html><body><h1>Shoe</h1>{ODD_PAGES[kind]}"
+    for tag in ("meta", "script"):
+        page += ODD_PAGES[kind].replace("<a", f"<{tag}")
+    url = "https://a.example/products/1"
+    resolved = spark.createDataFrame([(url, page)], "url string, body string")
+    started = time.monotonic()
+    links = cr.collection_links(resolved, spark.createDataFrame([], schemas.SHOPS), "/products/").collect()
+    fields = cr.page_fields(resolved).select("has_block", "product_name", "stock_status").collect()
+    assert [r["link"] for r in links] == [url] and [tuple(r) for r in fields] == [(False, "Shoe", "unknown")]
+    assert time.monotonic() - started < 60

@@ -22,14 +22,16 @@ from vitrine.functions.columns import col_, strip_ws
 # Separator that cannot occur in decoded text nodes (a NUL character).
 _SEP = "\u0000"
 
-# The rest of a tag, whose quoted values may hold ">".
-_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
-_SOME = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?"""
-_TAG = rf"</?[A-Za-z!?/]{_REST}>"
+# The rest of a tag, whose quoted values may hold ">". A tag or quote left open ends with the
+# page, so that a pattern that has found the start of a tag always matches: no character is
+# read twice, and possessive repeats keep no stack, however long the tag.
+_REST = r"""(?:[^>"']++|"[^"]*+(?:"|\z)|'[^']*+(?:'|\z))*+"""
+_END = r"(?:>|\z)"
+_TAG = rf"</?[A-Za-z!?/]{_REST}{_END}"
 # Comments, scripts and styles in one pattern: what opens first hides the others.
-_INVISIBLE = rf"(?is)<!--.*?(?:-->|\z)|<(script|style)\b{_REST}>.*?(?:</\1\s*>|\z)"
-_SCRIPT_OR_COMMENT = rf"(?is)(<script\b{_REST}>.*?(?:</script\s*>|\z))|<!--.*?(?:-->|\z)"
-_QUOTED = r"""("[^"]*"|'[^']*')"""
+_INVISIBLE = rf"(?is)<!--.*?(?:-->|\z)|<(script|style)\b{_REST}{_END}.*?(?:</\1\s*>|\z)"
+_SCRIPT = rf"<script\b{_REST}{_END}.*?(?:</script\s*>|\z)"
+_SCRIPT_OR_COMMENT = rf"(?is)({_SCRIPT})|<!--.*?(?:-->|\z)"
 
 
 def _make_unescape():
@@ -127,7 +129,7 @@ def body_markup(page) -> Column:
     """Inner markup of the ``<body>`` element ('' without one; an unclosed
     body runs to the end of the page)."""
     page = strip_invisible(page)
-    inner = F.regexp_extract(page, rf"(?is)<body\b{_REST}>(.*?)(?:</body\s*>|\z)", 1)
+    inner = F.regexp_extract(page, rf"(?is)<body\b{_REST}{_END}(.*?)(?:</body\s*>|\z)", 1)
     has_body = page.rlike(r"(?i)<body\b")
     return F.when(has_body, inner).otherwise(F.lit(""))
 
@@ -139,7 +141,7 @@ def page_text(page) -> Column:
 
 def first_element_markup(page, tag: str) -> Column:
     """Inner markup of the first ``<tag>`` element ('' without one)."""
-    return F.regexp_extract(strip_invisible(page), rf"(?is)<{tag}\b{_REST}>(.*?)</{tag}\s*>", 1)
+    return F.regexp_extract(strip_invisible(page), rf"(?is)<{tag}\b{_REST}{_END}(?:(.*?)</{tag}\s*>|.*\z)", 1)
 
 
 def first_element_text(page, tag: str) -> Column:
@@ -147,19 +149,24 @@ def first_element_text(page, tag: str) -> Column:
     return fragment_text(first_element_markup(page, tag), "")
 
 
+def _tags(page: Column, name: str) -> Column:
+    """What every ``<name>`` tag holds after its name, in order."""
+    return F.regexp_extract_all(page, F.lit(rf"(?is)<{name}\b({_REST}){_END}"), 1)
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    """The first quoted value of an attribute, not decoded; NULL when absent."""
+    # Other quoted values match too, with an empty group, so that nothing inside them counts.
+    wanted = rf"""(?is)(?<=[\s"'/]){name}\s*+=\s*+("[^"]*+"|'[^']*+')|"[^"]*+"|'[^']*+'"""
+    quoted = F.get(F.filter(F.regexp_extract_all(tag, F.lit(wanted), 1), lambda x: x != F.lit("")), F.lit(0))
+    return F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))
+
+
 def meta_content_raw(page, prop: str) -> Column:
-    """``content`` of the first ``<meta property="prop">`` (either attribute
-    order and quote style), not decoded; NULL when absent."""
-    p = prop.replace(".", r"\.")
-    wanted = rf"""property\s*=\s*["']{p}["']"""
-    before = rf"""(?is)<meta\b{_SOME}\s{wanted}{_SOME}\scontent\s*=\s*{_QUOTED}"""
-    after = rf"""(?is)<meta\b{_SOME}\scontent\s*=\s*{_QUOTED}{_SOME}\s{wanted}"""
-    page = strip_invisible(page)
-    raw = F.coalesce(
-        F.nullif(F.regexp_extract(page, before, 1), F.lit("")),
-        F.nullif(F.regexp_extract(page, after, 1), F.lit("")),
-    )
-    return F.substring(raw, 2, F.length(raw) - F.lit(2))
+    """``content`` of the first ``<meta property="prop">`` that has one (either
+    attribute order and quote style), not decoded; NULL when absent."""
+    named = F.filter(_tags(strip_invisible(page), "meta"), lambda t: F.lower(_attribute(t, "property")) == F.lit(prop))
+    return F.get(F.filter(F.transform(named, lambda t: _attribute(t, "content")), lambda x: x.isNotNull()), F.lit(0))
 
 
 def meta_content(page, prop: str) -> Column:
@@ -170,18 +177,14 @@ def meta_content(page, prop: str) -> Column:
 def anchor_hrefs(page) -> Column:
     """``href`` values of every ``<a>`` element (any attribute order, either
     quote style), entity-decoded."""
-    quoted = F.regexp_extract_all(
-        strip_invisible(page), F.lit(rf"(?is)<a\b{_SOME}\shref\s*=\s*{_QUOTED}"), 1
-    )
-    values = F.transform(quoted, lambda q: F.substring(q, 2, F.length(q) - F.lit(2)))
+    hrefs = F.transform(_tags(strip_invisible(page), "a"), lambda t: _attribute(t, "href"))
+    values = F.filter(hrefs, lambda x: x.isNotNull())
     decoded = decode_entities(F.array_join(values, _SEP))
     return F.when(F.size(values) > F.lit(0), F.split(decoded, _SEP)).otherwise(values)
 
 
 def jsonld_blocks(page) -> Column:
     """Contents of the ``<script type="application/ld+json">`` elements outside comments."""
-    return F.regexp_extract_all(
-        F.regexp_replace(col_(page), _SCRIPT_OR_COMMENT, "$1"),
-        F.lit(rf"""(?is)<script\b{_SOME}\stype\s*=\s*["']application/ld\+json["']{_REST}>(.*?)</script\s*>"""),
-        1,
-    )
+    scripts = F.regexp_extract_all(F.regexp_replace(col_(page), _SCRIPT_OR_COMMENT, "$1"), F.lit(f"(?is){_SCRIPT}"), 0)
+    found = F.filter(scripts, lambda x: F.lower(_attribute(F.get(_tags(x, "script"), F.lit(0)), "type")) == F.lit("application/ld+json"))
+    return F.transform(found, lambda x: F.regexp_extract(x, rf"(?is)^<script\b{_REST}>(.*?)</script\s*>\z", 1))
