@@ -200,3 +200,30 @@ def test_literal_stock_flag(spark):
     rows = spark.createDataFrame([("in_stock",), ("InStock",), (None,)], "s string")
     got = [tuple(r) for r in rows.select(in_stock_flag("s"), in_stock_flag("s", literal=True)).collect()]
     assert got == [(1, 0), (1, 1), (0, 0)]
+
+
+def test_no_answered_prompt_is_asked_again(spark, tmp_path):
+    """A worker that dies half-way loses no answer; failed prompts are asked again."""
+    asked, journal = tmp_path / "asked", str(tmp_path / "journal")
+    asked.mkdir()
+
+    def model(system, prompt):
+        import os
+        import uuid
+
+        if len(os.listdir(asked)) == 12:
+            (asked / "died").touch()
+            os._exit(1)
+        if prompt == "no 3" and not (asked / "died").exists():
+            raise ValueError("busy")
+        (asked / f"{prompt}-{uuid.uuid4().hex}").touch()
+        return prompt.upper()
+
+    prompts = spark.createDataFrame([(k, f"no {k}") for k in range(30)], "k int, prompt string").coalesce(1)
+    with pytest.raises(Exception, match="exited unexpectedly|crashed"):
+        en.batch_infer(prompts, [model], journal=journal).collect()
+    for _ in range(2):
+        got = {r["k"]: (r["reply"], r["error"]) for r in en.batch_infer(prompts, [model], journal=journal).collect()}
+        assert got == {k: (f"NO {k}", None) for k in range(30)}
+    calls = [p.name.rpartition("-")[0] for p in asked.iterdir() if p.name != "died"]
+    assert sorted(calls) == sorted(f"no {k}" for k in range(30))

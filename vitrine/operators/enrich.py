@@ -1,8 +1,8 @@
 """Language-model enrichment: prompts, landed replies, parsing and merges.
 
-Model calls are made once and landed in a replies table (one row per call
-attempt) before anything uses them; every step here reads that table, so a
-rerun never repeats a paid call and a bad reply only costs its own batch.
+Model calls are made once, kept in a journal as they are answered, and landed in a replies
+table (one row per call attempt) before anything uses them; every step here reads that
+table, so a bad reply only costs its own batch.
 Replies are parsed with Spark's variant type (``try_parse_json``), so prose,
 cut-off JSON or an unexpected shape simply yields no rows.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import fence_payload, strip_ws
+from vitrine.functions.journal import CallJournal
 from vitrine.functions.stats import global_row_number
 from vitrine.operators.catalog import pending_products
 
@@ -73,38 +74,43 @@ def batch_prompts(batches: DataFrame, instructions: str = ATTRIBUTE_INSTRUCTIONS
 
 
 def batch_infer(prompts: DataFrame, models: Sequence[Callable[[str, str], str]],
-                system: str = "", partitions: int | None = None) -> DataFrame:
+                system: str = "", partitions: int | None = None, journal: str | None = None) -> DataFrame:
     """One reply per prompt row: each model is tried once in order and the
     first answer wins; ``reply`` is NULL and ``error`` set when all fail.
 
     The prompts are spread over ``partitions`` tasks, which bounds how many
-    calls run at once; write the result to storage before using it twice, as
-    Spark may recompute a plan and a retried task repeats its calls.
+    calls run at once. With ``journal``, a shared folder, every answer is kept there as
+    soon as it comes, and a prompt that has one is not asked again: not by a retried
+    task, not when Spark computes the plan twice, and not by a new run with the same
+    folder. Prompts on which every model failed are asked again.
     """
     import pandas as pd
 
     fns = list(models)
 
+    def ask(prompt):
+        error = None
+        for i, fn in enumerate(fns):
+            try:
+                return {"reply": fn(system, prompt), "error": None, "model_index": i}
+            except Exception as exc:  # a failing model falls through to the next
+                error = f"{type(exc).__name__}: {exc}"
+        return {"reply": None, "error": error, "model_index": None}
+
     def call(batches):
+        kept = CallJournal(journal) if journal else None
         for pdf in batches:
-            replies, errors, used = [], [], []
+            answers = []
             for prompt in pdf["prompt"]:
-                reply, error, model = None, None, None
-                for i, fn in enumerate(fns):
-                    try:
-                        reply = fn(system, prompt)
-                        model = i
-                        error = None
-                        break
-                    except Exception as exc:  # a failing model falls through to the next
-                        error = f"{type(exc).__name__}: {exc}"
-                replies.append(reply)
-                errors.append(error)
-                used.append(model)
+                answer = kept.answer((system, prompt)) if kept else None
+                if answer is None:
+                    answer = ask(prompt)
+                    if kept and answer["error"] is None:
+                        kept.keep((system, prompt), answer)
+                answers.append(answer)
             out = pdf.copy()
-            out["reply"] = pd.Series(replies, dtype=object)
-            out["error"] = pd.Series(errors, dtype=object)
-            out["model_index"] = pd.Series(used, dtype="Int32")
+            for name, kind in (("reply", object), ("error", object), ("model_index", "Int32")):
+                out[name] = pd.Series([x[name] for x in answers], dtype=kind)
             yield out
 
     source = prompts.repartition(partitions) if partitions else prompts
@@ -118,7 +124,7 @@ FOOTWEAR_QUESTION = (
 
 
 def model_filter(listings: DataFrame, models: Sequence[Callable[[str, str], str]],
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, journal: str | None = None) -> DataFrame:
     """Listings a model confirms as footwear: one yes/no question per row
     from its name and whole description; kept when the
     upper-cased reply contains ``YES``; a failed call rejects the row. Run
@@ -128,7 +134,7 @@ def model_filter(listings: DataFrame, models: Sequence[Callable[[str, str], str]
         F.format_string(FOOTWEAR_QUESTION, F.coalesce("product_name", F.lit("")),
                         F.coalesce("description_raw", F.lit(""))),
     )
-    answered = batch_infer(prompts, models, partitions=partitions)
+    answered = batch_infer(prompts, models, partitions=partitions, journal=journal)
     keep = F.coalesce(F.upper("reply").contains("YES"), F.lit(False))
     return answered.where(keep).drop("prompt", "reply", "error", "model_index")
 
@@ -140,7 +146,7 @@ PERSONA_QUESTION = (
 
 
 def generate_personas(enriched: DataFrame, models: Sequence[Callable[[str, str], str]],
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, journal: str | None = None) -> DataFrame:
     """One persona call per product (id, name and brand); the reply with any code
     fence removed, unvalidated, as ``persona_reply``."""
     prompts = enriched.select(
@@ -148,7 +154,7 @@ def generate_personas(enriched: DataFrame, models: Sequence[Callable[[str, str],
         F.format_string(PERSONA_QUESTION, F.col("product_id").cast("string"), F.coalesce("product_name", F.lit("")),
                         F.coalesce("brand", F.lit(""))).alias("prompt"),
     )
-    answered = batch_infer(prompts, models, partitions=partitions)
+    answered = batch_infer(prompts, models, partitions=partitions, journal=journal)
     return answered.select("product_id", fence_payload("reply").alias("persona_reply"), "error")
 
 
