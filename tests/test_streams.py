@@ -6,12 +6,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrine import schemas
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
 from vitrine.sources.tables import read_table
 from vitrine.streaming import jobs
+from vitrine.streaming import upserts as up
 
 
 def _split_into(df, folder: str, parts: int) -> list[str]:
@@ -105,3 +107,41 @@ def test_records_stream_equals_batch(spark, tables, tmp_path):
 def test_stream_schema_is_declared():
     assert [f.name for f in jobs.ENRICH_SCHEMA.fields] == en.ENRICH_COLUMNS
     assert schemas.CRAWL_RESPONSES.fieldNames()[0] == "url"
+
+
+def test_folding_changes(spark, tmp_path, monkeypatch):
+    """Made-up keyed changes: folds keep the table as it reads, at any moment and after a stop."""
+    schema = StructType([StructField("key", LongType()), StructField("value", StringType())])
+    sink, want = str(tmp_path / "sink"), {}
+
+    def write(batch: int) -> None:
+        rows = {k: f"{batch}-{k}" for k in range(batch % 5, 20, 3)}
+        want.update(rows)
+        up.write_delta(spark.createDataFrame(list(rows.items()), schema).coalesce(1), sink, batch)
+
+    def read():
+        return up.latest_by_key(up.read_deltas(spark, sink, schema), ["key"])
+
+    def rows(df):
+        return dict(df.select("key", "value").collect())
+
+    assert up.fold_deltas(spark, sink, schema, ["key"]) is None and rows(read()) == {}
+    for batch in range(6):
+        write(batch)
+    early, before = read(), dict(want)
+    # A fold that stops before its mark is written changes nothing.
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            up.fold_deltas(spark, sink, schema, ["key"])
+    assert rows(read()) == want and up.last_fold(spark, sink) is None
+    assert up.fold_deltas(spark, sink, schema, ["key"]) == 5 and rows(read()) == want
+    assert up.fold_deltas(spark, sink, schema, ["key"]) == 5 and len(os.listdir(os.path.join(sink, "folds"))) == 1
+    files = len(read().inputFiles())
+    write(5)  # A batch that the fold already has is replayed with the same rows.
+    for batch in range(6, 10):
+        write(batch)
+    assert rows(early) == before
+    assert rows(read()) == want
+    assert up.fold_deltas(spark, sink, schema, ["key"]) == 9 and rows(read()) == want
+    assert len(read().inputFiles()) <= files and up.finished_writes(spark, sink, after=9) == {}

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from vitrine import schemas
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
-from vitrine.streaming.upserts import finished_writes, latest_by_key, read_deltas, write_delta
+from vitrine.streaming.upserts import finished_writes, fold_deltas, last_fold, latest_by_key, read_deltas, write_delta
 
 # Write ids per micro-batch of the enrichment stream: its own write takes the
 # first, later passes over rows still pending the next ones.
@@ -78,7 +78,8 @@ def retry_pending(spark: SparkSession, products: DataFrame, replies: DataFrame,
     rows = products.join(pending, "product_id", "left_semi")
     if rows.limit(1).count() == 0:
         return -1
-    batch_id = max(finished_writes(spark, sink), default=0) + 1
+    folded = last_fold(spark, sink) or (0, "")
+    batch_id = max(finished_writes(spark, sink, after=folded[0]), default=folded[0]) + 1
     write_delta(en.enrich_products(rows, replies).select(*en.ENRICH_COLUMNS), sink, batch_id)
     return batch_id
 
@@ -170,6 +171,12 @@ def read_replies_applied(spark: SparkSession, products: DataFrame, sink: str) ->
     return untouched.unionByName(latest.select(*en.ENRICH_COLUMNS))
 
 
+def fold_enrichment(spark: SparkSession, sink: str) -> int | None:
+    """Fold the changes that ``enrich_stream`` or ``replies_stream`` left in their sink into
+    one table; both the stream and its readers can go on meanwhile."""
+    return fold_deltas(spark, sink, ENRICH_SCHEMA, ["product_id"])
+
+
 # ---------------------------------------------------------------------------
 # Product records from the crawl
 
@@ -227,6 +234,11 @@ def read_records(spark: SparkSession, sink: str) -> DataFrame:
     return latest_by_key(deltas, ["product_url"], present_col="present").select(*RECORD_STREAM_COLUMNS)
 
 
+def fold_records(spark: SparkSession, sink: str) -> int | None:
+    """Fold the changes that ``records_stream`` left in its sink into one table."""
+    return fold_deltas(spark, sink, _RECORD_SCHEMA, ["product_url"])
+
+
 def stream_folders(base: str) -> dict[str, str]:
     """Checkpoint, landing and sink folders of one job under ``base``."""
     return {name: os.path.join(base, name) for name in ("checkpoint", "land", "sink")}
