@@ -197,6 +197,24 @@ def test_repeated_passages_of_short_lines_go(spark):
     assert got == {0: texts[0], 1: f"{prose(82, 60)}\n{prose(83, 60)}\n{greeting}"}
 
 
+def test_texts_under_one_id_are_cut_apart(spark):
+    repeated, other = prose(70, 60), prose(71, 60)
+    docs = spark.createDataFrame([(1, repeated), (2, repeated), (2, other), (2, other)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["text"]) for r in line_dedup.deduplicated_lines(docs).collect())
+    assert got == sorted([(1, repeated), (2, ""), (2, other), (2, other)])
+
+
+def test_near_duplicate_stage_keeps_different_texts(spark, sf0001):
+    texts = [prose(k, 60) for k in range(40, 46)]
+    near = f"{prose(47, 900)} {{}} {prose(48, 900)}"
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (7, near.format("a")), (6, near.format("b")), (None, near.format("c"))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept_id string")
+    got = corpus_pipeline.near_duplicates(spark, docs, sf0001)
+    assert got.columns == docs.columns
+    want = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, near.format("b"))]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
 PAGE = """<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="promo">Buy it</div>
 <p>Same words on every page of the site</p><article><header><h1>Story {0}</h1></header><p>First &amp; <b>bold</b>&nbsp; {0}
 <p title="a > b">Second {0}<script>var x = "</p>"</script></p><div id="comments"><p>I like it</p></div></article><footer>end</footer></body></html>"""

@@ -57,41 +57,45 @@ def _let(value: Column, body) -> Column:
 
 
 def repeated_chunks(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """Every chunk of a passage that repeats earlier text byte for byte: (doc_id, chunk).
+    """Every chunk of a passage that repeats earlier text byte for byte: (doc_id, text_hash, chunk).
 
-    ``chunk`` counts from 0 in its document. The first occurrence of a chunk, by doc_id
-    and then by place, is no repeat. Repeats that follow one another are a passage,
+    ``chunk`` counts from 0 in its document, which is told by its id and text together. The
+    first occurrence of a chunk, by doc_id and then by place, is no repeat. Repeats that follow one another are a passage,
     which is listed if it has ``min_passage_words`` in all, however short its chunks.
     """
+    document = ["doc_id", "text_hash"]
     # Chunks travel as SHA-256 digests, which are equal only for equal bytes, never as text.
     found = saved(
-        docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("chunk", "body"))
-        .select("doc_id", "chunk", F.size(F.array_remove(F.split("body", r"\s+"), "")).alias("words"),
+        docs.where("doc_id IS NOT NULL")
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(line_chunks(F.col("text"))).alias("chunk", "body"))
+        .select(*document, "chunk", F.size(F.array_remove(F.split("body", r"\s+"), "")).alias("words"),
                 F.unhex(F.sha2("body", 256)).alias("digest")),
         "line-chunks",
     )
     first = saved(
-        found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "chunk")).alias("first"))
+        found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*document, "chunk")).alias("first"))
         .where("n > 1").select("digest", "first"),
         "repeated-digests",
     )
     # The list has no bound, so it is joined by sorting, never broadcast.
     again = (
-        found.join(first.hint("merge"), "digest").where(F.struct("doc_id", "chunk") != F.col("first"))
-        .groupBy("doc_id", "chunk").agg(F.max("words").alias("words"))
+        found.join(first.hint("merge"), "digest").where(F.struct(*document, "chunk") != F.col("first"))
+        .groupBy(*document, "chunk").agg(F.max("words").alias("words"))
     )
     # Chunk number less rank is the same all along a passage.
-    passage = F.col("chunk") - F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
-    words = F.sum("words").over(Window.partitionBy("doc_id", "passage"))
-    return again.withColumn("passage", passage).withColumn("words", words).where(F.col("words") >= min_passage_words).select("doc_id", "chunk")
+    passage = F.col("chunk") - F.row_number().over(Window.partitionBy(*document).orderBy("chunk"))
+    words = F.sum("words").over(Window.partitionBy(*document, "passage"))
+    return again.withColumn("passage", passage).withColumn("words", words).where(F.col("words") >= min_passage_words).select(*document, "chunk")
 
 
 def without_repeats(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WORDS) -> tuple[DataFrame, str]:
     """``docs`` with the repeated chunks cut from ``text``, and one more column,
     whose name is returned: how many chunks went."""
-    removed, key = free_name(docs, "removed"), free_name(docs, "chunks_of")
-    cuts = repeated_chunks(docs, min_passage_words).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("chunk").alias(removed))
-    rows = docs.join(saved(cuts, "chunk-cuts").hint("merge"), F.col("doc_id") == F.col(key), "left").drop(key)
+    removed, key, text_key = (free_name(docs, name) for name in ("removed", "chunks_of", "chunks_text"))
+    cuts = repeated_chunks(docs, min_passage_words).groupBy(F.col("doc_id").alias(key), F.col("text_hash").alias(text_key)).agg(
+        F.collect_set("chunk").alias(removed))
+    same = (F.col("doc_id") == F.col(key)) & (F.xxhash64("text") == F.col(text_key))
+    rows = docs.join(saved(cuts, "chunk-cuts").hint("merge"), same, "left").drop(key, text_key)
     kept = F.array_join(F.filter(line_chunks(F.col("text")), lambda x, k: ~F.array_contains(F.col(removed), k)), "\n")
     return rows.withColumns({
         "text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(kept),
@@ -103,8 +107,8 @@ def deduplicated_lines(docs: DataFrame, min_passage_words: int = MIN_PASSAGE_WOR
     """(doc_id, text, removed_chunks) of every row of ``docs``.
 
     A null text stays null and an empty one empty; a text that only repeats
-    others becomes empty. Rows without an id keep their text. Rows that share an id
-    count as one document with the same cuts, so repeated rows stay equal. Other
+    others becomes empty. Rows without an id keep their text. Repeated rows are
+    one document with the same cuts, so they stay equal; different texts under one id are documents of their own. Other
     columns are ignored; an empty table gives no rows.
     """
     rows, removed = without_repeats(docs.select("doc_id", "text"), min_passage_words)
