@@ -32,13 +32,18 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id.
 
-    Rows that repeat a doc_id are one document, of which one row stays; rows
-    without an id belong to no group and go.
+    A document is told by its id and text together: rows that repeat both are one, of
+    which one row stays, and different texts under one id, or without an id, are
+    documents of their own. One without an id stays only if no other of its group has one.
     """
-    key = free_name(docs, "kept_id")
-    groups = simhash_dedup.near_duplicates(docs)
-    kept = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct(), "kept-documents")
-    return docs.join(kept, F.col("doc_id") == F.col(key), "left_semi").dropDuplicates(["doc_id"])
+    own, key = free_name(docs, "own_document"), free_name(docs, "kept_document")
+    document = F.xxhash64("doc_id", "text")
+    groups = simhash_dedup.near_duplicates(docs.select(document.alias("doc_id"), "text"))
+    ids = docs.select("doc_id", document.alias("document"))
+    first = F.min(F.struct(F.col("ids.doc_id").isNull(), "ids.doc_id", "document")).alias("first")
+    kept = groups.alias("groups").join(ids.alias("ids"), F.col("groups.doc_id") == F.col("document")).groupBy("component_id").agg(first)
+    kept = saved(kept.select(F.col("first.document").alias(key)), "kept-documents")
+    return docs.withColumn(own, document).join(kept, F.col(own) == F.col(key), "left_semi").dropDuplicates([own]).select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
