@@ -342,4 +342,27 @@ def enrich_products(products: DataFrame, replies: DataFrame) -> DataFrame:
     return apply_updates(products, enrichment_updates(products, replies))
 
 
+def model_call_report(replies: DataFrame) -> DataFrame:
+    """Per task and model: calls, failed ones, useless answers, and how many of the products
+    asked about were answered, each call judged by its own reply.
+
+    An attributes call answers the products whose ids its items name, a persona call its product
+    if the cleaned reply is a JSON object. A reply is useless if it is blank or answers none.
+    """
+    calls = replies.dropDuplicates(["call_id"]).withColumns({
+        "ok": F.coalesce(F.col("status") == F.lit("ok"), F.lit(False)), "asked": F.array_distinct(F.coalesce("product_ids", F.array().cast("array<bigint>")))})
+    attributes = calls.where(F.col("ok") & (F.col("task") == F.lit("attributes")) & F.col("reply").isNotNull())
+    named = parse_items(attributes, carry=["call_id", "asked"]).withColumn("id", _whole_number(F.col("item_id")))
+    answered = named.where(F.array_contains("asked", F.col("id"))).groupBy("call_id").agg(F.count_distinct("id").alias("named"))
+    persona = F.coalesce(F.schema_of_variant(F.try_parse_json(fence_payload("reply"))).startswith("OBJECT"), F.lit(False))
+    calls = calls.join(answered, "call_id", "left").withColumn(
+        "answered", F.when(F.col("task") == F.lit("attributes"), F.coalesce("named", F.lit(0)))
+        .when((F.col("task") == F.lit("persona")) & F.col("ok") & persona, F.size("asked")).otherwise(0))
+    blank = F.coalesce(strip_ws("reply"), F.lit("")) == F.lit("")
+    useless = F.col("ok") & (blank | (F.col("task").isin("attributes", "persona") & (F.col("answered") == F.lit(0))))
+    return calls.groupBy("task", "model").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(~F.col("ok")).alias("failed"), F.count_if(useless).alias("useless"),
+        F.sum(F.size("asked")).alias("asked"), F.sum("answered").cast("bigint").alias("answered"))
+
+
 ENRICH_COLUMNS = ["product_id", "is_enriched", *ATTRIBUTES, "persona_json"]

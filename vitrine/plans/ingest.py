@@ -4,6 +4,7 @@ new product rows, with the shop registry kept up to date."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
 from vitrine.operators import ingest as ig
+from vitrine.operators import market
 from vitrine.sources.tables import check_new_ids, read_table, snapshot
 
 
-def _resolved(spark: SparkSession, root: str) -> DataFrame:
-    return cr.resolve_responses(read_table(spark, root, "crawl_responses"))
+def _resolved(spark: SparkSession, root: str, crawl: str = "crawl_responses") -> DataFrame:
+    return cr.resolve_responses(read_table(spark, root, crawl))
 
 
 def _run_ts(run_ts):
@@ -119,16 +121,17 @@ def footwear_keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     return ig.footwear_keyword_filter(read_table(spark, root, "products"))
 
 
-def _candidates(spark: SparkSession, root: str, shops: DataFrame | None = None):
+def _candidates(spark: SparkSession, root: str, shops: DataFrame | None = None, crawl: str = "crawl_responses",
+                keep: Sequence[str] = ()):
     """Feed items, sitemap links, page records and the footwear candidates. Each is
     extracted once and written down; the crawl's bodies are never kept."""
-    resolved = _resolved(spark, root)
+    resolved = _resolved(spark, root, crawl)
     shops = read_table(spark, root, "shops") if shops is None else shops
     feed = snapshot(cr.feed_items(shops, resolved), "feed-items")
     sitemap = snapshot(cr.sitemap_links(shops, resolved), "sitemap-links")
     records = snapshot(cr.page_product_records(resolved, shops), "page-records")
     links = snapshot(cr.collection_links(resolved, shops), "listing-links")
-    return feed, sitemap, records, ig.fallback_candidates(shops, feed, sitemap, links, records)
+    return feed, sitemap, records, ig.fallback_candidates(shops, feed, sitemap, links, records, keep=keep)
 
 
 def _checks(spark: SparkSession, root: str) -> DataFrame:
@@ -219,3 +222,27 @@ def ingest_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("listings", "stored", "added")]
     return run.shops.select("shop_id", "shop_name").distinct().join(per_shop, "shop_id", "left").groupBy("shop_name").agg(*counts).join(
         known, "shop_name", "left").select("shop_name", F.col("known").isNull().alias("new_shop"), "listings", "stored", "added")
+
+
+def _found(spark: SparkSession, root: str, crawl: str) -> DataFrame:
+    """The records that a run over one crawl finds, repeated URLs included."""
+    fields = ["brand", "description_raw", "current_price", "stock_status", "image_url_main"]
+    candidates = _candidates(spark, root, crawl=crawl, keep=fields)[3]
+    return snapshot(ig.fallback_records(candidates, _checks(spark, root)).drop("source", "kw_description"), "found-records")
+
+
+def shop_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop, how many listings that the later crawl found again changed price, and by how much."""
+    return market.shop_price_moves(
+        read_table(spark, root, "shops"), _found(spark, root, "crawl_responses"), _found(spark, root, "recrawl_responses"))
+
+
+def recrawl_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """The catalog brought up to date by two crawls, one after the other, and what the later one
+    did to each listing. Either run's catalog is a snapshot of its own."""
+    products, ts = read_table(spark, root, "products"), _run_ts(run_ts)
+    for crawl in ("crawl_responses", "recrawl_responses"):
+        before, found = products, snapshot(ig.found_listings(_found(spark, root, crawl)), "found-listings")
+        products = snapshot(ig.updated_catalog(before, found, ts), "updated-catalog")
+        check_new_ids(before, products.join(before, ["shop_id", "external_product_id"], "left_anti"), "product_id")
+    return ig.listing_states(before, products, found)

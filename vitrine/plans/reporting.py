@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import catalog as cat
+from vitrine.operators import market
 from vitrine.operators import reports as rep
 from vitrine.sources.tables import read_table
 
@@ -210,3 +211,18 @@ def composite_score(spark: SparkSession, root: str) -> DataFrame:
 def success_target(spark: SparkSession, root: str) -> DataFrame:
     """The success label."""
     return cat.success_target(_products(spark, root))
+
+
+def attribute_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Materials, soles and closures of newly found listings, month by month."""
+    return market.attribute_trends(read_table(spark, root, "products"))
+
+
+def cross_shop_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Shoes that several shops offer, with their price range and the cheapest shop."""
+    return market.cross_shop_offers(read_table(spark, root, "products"))
+
+
+def similar_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The listings most like each enriched one, as alternatives to show beside it."""
+    return market.similar_products(read_table(spark, root, "products"), k)

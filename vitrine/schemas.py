@@ -75,6 +75,7 @@ TABLES = {
     "shops": SHOPS,
     "shop_sheet": SHOP_SHEET,
     "crawl_responses": CRAWL_RESPONSES,
+    "recrawl_responses": CRAWL_RESPONSES,
     "products": PRODUCTS,
     "products_before": PRODUCTS_BEFORE,
     "model_replies": MODEL_REPLIES,
