@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -243,6 +244,20 @@ def test_names_of_wrappers_hide_no_article(wrapper, article):
     assert page_text.main_text(page) == "The first part of a story.\nAnd its second part, with an end."
 
 
+@pytest.mark.parametrize("story", ["<div>{}</div>", "<main>{}</main>", "<main><div>{}</div></main>"])
+def test_a_teaser_hides_no_story(story):
+    text = prose(60, 200)
+    page = f"<body><nav>Home</nav>{story.format(f'<p>{text}</p>')}<article><p>Read on: a short teaser</p></article><footer>end</footer></body>"
+    assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ['<a title="', "<p class='x", "<a <b ", "<div \"' ", "<!-", "</", "<script '"])
+def test_open_tags_take_no_time(part):
+    started = time.monotonic()
+    assert page_text.main_text("<body><p>Seen</p>" + part * (1_000_000 // len(part))).startswith("Seen")
+    assert time.monotonic() - started < 5
+
+
 def test_languages_held_out(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     rows = language_id.languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()

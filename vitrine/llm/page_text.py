@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.frames import saved
 
+# The rest of a tag, whose quoted values may hold ">". What is left open ends with the page, so no character is read twice.
+REST = r"""(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b{REST}(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({REST})(?:>|\Z)|<[/!?]{REST}(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 
 # Elements that start and end a block of text.
@@ -47,6 +49,8 @@ NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Distinct pages of a host from which on its style tree is used, and the importance below which a node goes.
 MIN_PAGES = 5
 MIN_IMPORTANCE = 0.2
+# An article with less than one part in so many of the text outside is a teaser.
+TEASER_RATIO = 4
 # Share of a node's importance that its text gives; its layout gives the rest.
 TEXT_SHARE = 0.9
 
@@ -196,12 +200,17 @@ def page_nodes(page: str | None) -> dict[str, Node]:
 def main_text(page: str | None, cut: frozenset[str] = frozenset()) -> str:
     """The page's article: its blocks in order, one to a line.
 
-    Text inside an article wins over that of the main part, and this over the rest.
+    Text inside an article wins over that of the main part, and this over the rest, unless it
+    is a mere teaser beside ``TEASER_RATIO`` times as much text.
     ``cut`` has the paths of low importance on the page's site. They are template, not
     the article itself, so they are cut only while most of the text stays.
     """
     nodes = page_nodes(page)
-    zone = max((node.zone for node in nodes.values()), default=0)
+    sizes = [_size({path: node for path, node in nodes.items() if node.zone == zone}) for zone in range(3)]
+    zone = 0
+    for inner in (1, 2):
+        if sizes[inner] and TEASER_RATIO * sizes[inner] >= sizes[zone]:
+            zone = inner
     nodes = {path: node for path, node in nodes.items() if node.zone == zone}
     if cut:
         rest = {path: node for path, node in nodes.items() if path not in cut}
