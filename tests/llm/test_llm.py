@@ -331,6 +331,21 @@ def test_shards_are_near_equal(spark, odd_docs, no_docs, tmp_path):
     assert sharding.sharded(odd_docs).count() == odd_docs.count() and sharding.sharded(no_docs).count() == 0
 
 
+def test_a_stored_map_is_edited(spark, tmp_path):
+    path = str(tmp_path / "map")
+    docs = spark.createDataFrame([(k, prose(k, 5 + k % 40)) for k in range(2000)], "doc_id long, text string")
+    before = {r["doc_id"]: r["shard"] for r in sharding.sharded(docs, map_path=path).collect()}
+    grown = docs.unionByName(spark.createDataFrame([(k, prose(k, 30)) for k in range(5000, 5100)], "doc_id long, text string"))
+    rows = sharding.sharded(grown, map_path=path).collect()
+    load = Counter()
+    for r in rows:
+        load[r["shard"]] += r["size"]
+    moved = sum(before[r["doc_id"]] != r["shard"] for r in rows if r["doc_id"] in before)
+    assert sharding.latest_version(spark, path) == 3 and 0 < moved < 0.2 * len(before)
+    assert max(load.values()) - min(load.values()) < 0.02 * max(load.values())
+    assert {r["shard"] for r in sharding.sharded(docs, shards=7, map_path=path).collect()} == set(range(7))
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     odd = spark.createDataFrame([(10**6 + k, t, None, None, None) for k, t in enumerate(ODD_TEXTS)] + [(None,) * 5], docs.schema)

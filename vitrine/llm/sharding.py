@@ -8,6 +8,7 @@ bytes per slot and edits the map, so records move only with their slot.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,17 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{path}/version={version}")
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of the map stored at ``path``, 0 if there is none."""
+    try:
+        versions = spark.read.schema(f"{MAP_SCHEMA}, version int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return versions.agg(F.max("version")).first()[0] or 0
+
+
 def sharded(docs: DataFrame, shards: int = SHARDS, map_path: str | None = None) -> DataFrame:
     """Where every record goes, by the law ``bytes``: shards of near-equal size.
 
@@ -77,8 +89,9 @@ def sharded(docs: DataFrame, shards: int = SHARDS, map_path: str | None = None)
     ``shard``, ``slot`` (the record's place in its shard, gapless from 0),
     ``grown_shard`` (null under this law) and ``virtual_slot``. A null text has no
     bytes and checksum 0. Repeated rows are records of their own; an empty table
-    gives no rows; other columns are ignored. Versions 1 (even) and 2 (rebalanced)
-    of the map are stored under ``map_path``, by default in the checkpoint folder.
+    gives no rows; other columns are ignored. The newest map under ``map_path`` is edited
+    and stored as the next version, so that records move only to even out the shards; where there is
+    none, an even one is stored first. By default the maps lie in the checkpoint folder.
     """
     spark = docs.sparkSession
     map_path = map_path or scratch_path(spark, "slot-map")
@@ -90,10 +103,16 @@ def sharded(docs: DataFrame, shards: int = SHARDS, map_path: str | None = None)
     slot_bytes, slot_records = np.zeros(SLOTS), np.zeros(SLOTS, dtype=np.int64)
     for row in use:
         slot_bytes[row["virtual_slot"]], slot_records[row["virtual_slot"]] = row["bytes"], row["records"]
-    first = even_map(shards)
-    slot_map = rebalanced(first, slot_bytes, shards)
-    store_map(spark, first, map_path, 1)
-    store_map(spark, slot_map, map_path, 2)
+    version = latest_version(spark, map_path)
+    if version:
+        stored = dict(read_map(spark, map_path, version).collect())
+        # Slots of shards that are no more are dealt anew.
+        first = np.array([stored[slot] if stored[slot] < shards else slot % shards for slot in range(SLOTS)])
+    else:
+        first, version = even_map(shards), 1
+        store_map(spark, first, map_path, version)
+    slot_map, version = rebalanced(first, slot_bytes, shards), version + 1
+    store_map(spark, slot_map, map_path, version)
     # The records of a shard's slots follow one another.
     before = np.zeros(SLOTS, dtype=np.int64)
     for shard in range(shards):
@@ -103,7 +122,7 @@ def sharded(docs: DataFrame, shards: int = SHARDS, map_path: str | None = None)
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
     return (
         records.withColumn("place", place)
-        .join(F.broadcast(read_map(spark, map_path, 2).join(starts, "virtual_slot")), "virtual_slot")
+        .join(F.broadcast(read_map(spark, map_path, version).join(starts, "virtual_slot")), "virtual_slot")
         .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                 (F.col("before") + F.col("place") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
     )
