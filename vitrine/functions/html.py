@@ -174,11 +174,16 @@ def meta_content(page, prop: str) -> Column:
     return decode_entities(meta_content_raw(page, prop))
 
 
+def raw_hrefs(page) -> Column:
+    """``href`` values of every ``<a>`` element, not decoded."""
+    hrefs = F.transform(_tags(strip_invisible(page), "a"), lambda t: _attribute(t, "href"))
+    return F.filter(hrefs, lambda x: x.isNotNull())
+
+
 def anchor_hrefs(page) -> Column:
     """``href`` values of every ``<a>`` element (any attribute order, either
     quote style), entity-decoded."""
-    hrefs = F.transform(_tags(strip_invisible(page), "a"), lambda t: _attribute(t, "href"))
-    values = F.filter(hrefs, lambda x: x.isNotNull())
+    values = raw_hrefs(page)
     decoded = decode_entities(F.array_join(values, _SEP))
     return F.when(F.size(values) > F.lit(0), F.split(decoded, _SEP)).otherwise(values)
 

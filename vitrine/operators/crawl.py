@@ -166,26 +166,39 @@ def sitemap_url(base: str) -> Column:
     return F.concat(F.col(base), F.lit("/sitemap_products_1.xml"))
 
 
-def _feed_pages(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> DataFrame:
+def feed_body_items(body: str) -> Column:
+    """The product items of a feed page; NULL if it is no such page."""
+    v = F.try_parse_json(body)
+    return F.when(
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
+        F.try_variant_get(v, "$.products", "array<variant>"),
+    )
+
+
+def numbered_feed_pages(shops: DataFrame, max_pages: int = 100) -> DataFrame:
+    """The feed pages that each Shopify shop may have, with their addresses."""
     base = shops.where(F.col("platform") == F.lit("shopify")).select(
         "shop_id", "shop_name", scheme_authority("shop_url").alias("base")
     )
-    pages = base.select(
+    return base.select(
         "shop_id", "shop_name", F.explode(F.sequence(F.lit(1), F.lit(int(max_pages)))).alias("page"),
         "base",
     ).withColumn("url", feed_url("base", "page"))
+
+
+def _feed_pages(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> DataFrame:
+    pages = numbered_feed_pages(shops, max_pages)
     feeds = resolved.where(F.col("url").contains("/products.json?")).select("url", "body")
     with_body = pages.join(feeds, "url", "left")
-    v = F.try_parse_json("body")
-    items = F.when(
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
-        F.try_variant_get(v, "$.products", "array<variant>"),
-    )
-    parsed = with_body.select("shop_id", "shop_name", "page", "url", items.alias("items"))
-    usable = F.coalesce(F.size("items") > F.lit(0), F.lit(False))
+    parsed = with_body.select("shop_id", "shop_name", "page", "url", feed_body_items("body").alias("items"))
+    return pages_before_gap(parsed, F.coalesce(F.size("items") > F.lit(0), F.lit(False)))
+
+
+def pages_before_gap(pages: DataFrame, usable: Column) -> DataFrame:
+    """The feed pages of each shop before its first one that is not ``usable``."""
     # One row per shop and page number (at most max_pages per shop).
     first_gap = F.min(F.when(~usable, F.col("page"))).over(Window.partitionBy("shop_id"))
-    return parsed.withColumn("gap", first_gap).where(
+    return pages.withColumn("gap", first_gap).where(
         usable & (F.col("gap").isNull() | (F.col("page") < F.col("gap")))
     ).drop("gap")
 
@@ -204,11 +217,8 @@ def _vtext(v: Column) -> Column:
     )
 
 
-def feed_items(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> DataFrame:
-    """One record per item of each usable feed page, keeping the raw
-    ``body_html`` next to its text."""
-    pages = _feed_pages(shops, resolved, max_pages)
-    exploded = pages.select("shop_id", "shop_name", "page", "url", F.posexplode("items").alias("pos", "item"))
+def item_fields() -> list[Column]:
+    """The record of the feed ``item`` at ``pos`` of the page at ``url``."""
     item = F.col("item")
     variant = F.variant_get(item, "$.variants[0]", "variant")
     price_v = F.variant_get(variant, "$.price", "variant")
@@ -216,9 +226,7 @@ def feed_items(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> D
     price = F.when(variant.isNull() | price_text.isNull(), F.lit(0.0)).otherwise(plain_number(price_text))
     available = F.try_variant_get(variant, "$.available", "boolean")
     body_html = _vtext(F.variant_get(item, "$.body_html", "variant"))
-    return exploded.select(
-        "shop_id",
-        F.col("page").cast("int").alias("page"),
+    return [
         (F.col("pos") + F.lit(1)).cast("int").alias("position"),
         _vtext(F.variant_get(item, "$.id", "variant")).alias("external_product_id"),
         _vtext(F.variant_get(item, "$.title", "variant")).alias("product_name"),
@@ -228,9 +236,24 @@ def feed_items(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> D
         price.alias("current_price"),
         F.when(available == F.lit(False), "out_of_stock").otherwise("in_stock").alias("stock_status"),
         _vtext(F.variant_get(item, "$.images[0].src", "variant")).alias("image_url_main"),
-        F.col("shop_name").alias("brand"),
         body_html.alias("body_html"),
-    )
+    ]
+
+
+FEED_COLUMNS = [
+    "shop_id", "page", "position", "external_product_id", "product_name", "product_url", "description_raw",
+    "current_price", "stock_status", "image_url_main", "brand", "body_html",
+]
+
+
+def feed_items(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> DataFrame:
+    """One record per item of each usable feed page, keeping the raw
+    ``body_html`` next to its text."""
+    pages = _feed_pages(shops, resolved, max_pages)
+    exploded = pages.select("shop_id", "shop_name", "page", "url", F.posexplode("items").alias("pos", "item"))
+    return exploded.select(
+        "shop_id", F.col("page").cast("int").alias("page"), F.col("shop_name").alias("brand"), *item_fields()
+    ).select(*FEED_COLUMNS)
 
 
 def feed_products(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -> DataFrame:
@@ -238,24 +261,34 @@ def feed_products(shops: DataFrame, resolved: DataFrame, max_pages: int = 100) -
     return feed_items(shops, resolved, max_pages).drop("body_html")
 
 
-def sitemap_links(shops: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Product links of each Shopify shop's product sitemap, in document
-    order, repeats kept."""
+def is_sitemap(url: Column) -> Column:
+    """Whether a URL is that of a product sitemap."""
+    return url.endswith("/sitemap_products_1.xml")
+
+
+def sitemap_locations(body: str) -> Column:
+    """The product links that a sitemap lists, in order."""
+    locs = F.regexp_extract_all(F.col(body), F.lit(r"<loc>([^<]*)</loc>"), 1)
+    return F.filter(locs, lambda x: x.rlike(r"^https?://") & x.contains("/products/"))
+
+
+def links_of_sitemaps(shops: DataFrame, sitemaps: DataFrame) -> DataFrame:
+    """Each Shopify shop's numbered links from (url, links) rows of sitemaps."""
     base = shops.where(F.col("platform") == F.lit("shopify")).select(
         "shop_id", scheme_authority("shop_url").alias("base")
     ).select("shop_id", sitemap_url("base").alias("url"))
-    sitemaps = resolved.where(F.col("url").endswith("/sitemap_products_1.xml") & F.col("body").isNotNull())
-    bodies = base.join(sitemaps.select("url", "body"), "url")
-    locs = F.regexp_extract_all(F.col("body"), F.lit(r"<loc>([^<]*)</loc>"), 1)
-    kept = F.filter(
-        locs,
-        lambda x: x.rlike(r"^https?://") & x.contains("/products/"),
-    )
-    return bodies.select("shop_id", F.posexplode(kept).alias("pos", "link")).select(
+    return base.join(sitemaps, "url").select("shop_id", F.posexplode("links").alias("pos", "link")).select(
         "shop_id", (F.col("pos") + F.lit(1)).cast("int").alias("position"), "link"
     )
 
 
+def sitemap_links(shops: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Product links of each Shopify shop's product sitemap, in document
+    order, repeats kept."""
+    sitemaps = resolved.where(is_sitemap(F.col("url")) & F.col("body").isNotNull())
+    return links_of_sitemaps(shops, sitemaps.select("url", sitemap_locations("body").alias("links")))
+
+
 # Why a URL is wanted, the first reason that applies.
 FRONTIER_KINDS = ["home", "feed", "sitemap", "collection", "product"]
 
@@ -300,15 +333,23 @@ def crawl_frontier(seeds: DataFrame, shops: DataFrame, resolved: DataFrame, feed
 # Listing and product pages
 
 
+def is_page(url: Column) -> Column:
+    """Whether a URL is that of a page, not of a feed or sitemap."""
+    return ~url.contains(".json") & ~url.contains(".xml")
+
+
+def names_product(url: Column) -> Column:
+    """Whether a URL names a product."""
+    return url.contains("/product/") | url.contains("/products/")
+
+
 def _html_pages(resolved: DataFrame) -> DataFrame:
-    u = F.col("url")
-    return resolved.where(~u.contains(".json") & ~u.contains(".xml") & F.col("body").isNotNull())
+    return resolved.where(is_page(F.col("url")) & F.col("body").isNotNull())
 
 
 def product_pages(resolved: DataFrame) -> DataFrame:
     """Resolved product pages: URLs naming a product, not a feed or sitemap."""
-    u = F.col("url")
-    return _html_pages(resolved).where(u.contains("/product/") | u.contains("/products/")).select("url", "body")
+    return _html_pages(resolved).where(names_product(F.col("url"))).select("url", "body")
 
 
 def collection_links(resolved: DataFrame, shops: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -316,9 +357,12 @@ def collection_links(resolved: DataFrame, shops: DataFrame, pattern: str | None
     page: hrefs that contain the product pattern of the page's shop
     (``/products/`` on Shopify, else ``/product/``) or the given ``pattern``, cut
     at ``?`` and resolved against the page URL."""
-    pages = _html_pages(resolved).select(
-        F.col("url").alias("page_url"), host_key("url").alias("host"), H.anchor_hrefs("body").alias("hrefs"))
-    links = pages.select("page_url", "host", F.explode("hrefs").alias("href"))
+    return product_links(_html_pages(resolved).select("url", H.anchor_hrefs("body").alias("hrefs")), shops, pattern)
+
+
+def product_links(pages: DataFrame, shops: DataFrame, pattern: str | None = None) -> DataFrame:
+    """``collection_links`` from the (url, hrefs) of pages."""
+    links = pages.select(F.col("url").alias("page_url"), host_key("url").alias("host"), F.explode("hrefs").alias("href"))
     if pattern is not None:
         links = links.where(F.col("href").contains(pattern))
     else:
@@ -366,7 +410,14 @@ def page_fields(resolved: DataFrame) -> DataFrame:
     JSON-LD product fields when the page has a block, else the heading and
     meta-tag fallback, and the stock status. No joins: every field is a
     function of the page alone."""
-    pages = product_pages(resolved).withColumn("block", jsonld_block(F.col("body")))
+    return read_fields(product_pages(resolved))
+
+
+def read_fields(pages: DataFrame, hrefs: bool = False) -> DataFrame:
+    """``pages`` (url, body and any others) with the product fields of each. With
+    ``hrefs``, also the link targets of ``links_body``, decoded in the same call."""
+    kept = [c for c in pages.columns if c not in ("url", "body", "links_body")]
+    pages = pages.withColumn("block", jsonld_block(F.col("body")))
     def one(c):
         return F.when(c.isNotNull(), F.array(c))
 
@@ -377,6 +428,7 @@ def page_fields(resolved: DataFrame) -> DataFrame:
         "_og_title": one(H.meta_content_raw("body", "og:title")),
         "_og_image": one(H.meta_content_raw("body", "og:image")),
         "_price": one(H.meta_content_raw("body", "product:price:amount")),
+        **({"hrefs": H.raw_hrefs("links_body")} if hrefs else {}),
     })
     b = F.col("block")
     has = b.isNotNull()
@@ -390,6 +442,8 @@ def page_fields(resolved: DataFrame) -> DataFrame:
     fields = pages.select(
         "url",
         "body",
+        *kept,
+        *(["hrefs"] if hrefs else []),
         has.alias("has_block"),
         F.when(has, _vtext(_jsonld_value(b, "$.name"))).otherwise(meta_name).alias("product_name"),
         F.when(has, F.coalesce(_vtext(_jsonld_value(b, "$.description")), F.lit(""))).otherwise(page_text).alias(
@@ -442,10 +496,19 @@ def page_stock_status(resolved: DataFrame) -> DataFrame:
     return page_fields(resolved).select("url", "stock_status")
 
 
+# Characters of a page's description that the catalog keeps.
+DESCRIPTION_CHARS = 1000
+
+
 def page_product_records(resolved: DataFrame, shops: DataFrame) -> DataFrame:
     """Catalog-ready records of product pages with a title, attached to the
     shop registered on the page's host (the smallest id when several)."""
-    pages = page_fields(resolved).where(F.col("product_name").isNotNull() & (F.col("product_name") != F.lit("")))
+    return catalog_records(page_fields(resolved), shops)
+
+
+def catalog_records(fields: DataFrame, shops: DataFrame) -> DataFrame:
+    """``page_product_records`` from the fields read on product pages."""
+    pages = fields.where(F.col("product_name").isNotNull() & (F.col("product_name") != F.lit("")))
     joined = pages.withColumn("host", host_key("url")).join(shop_hosts(shops), "host", "left")
     return joined.select(
         F.col("url").alias("product_url"),
@@ -453,7 +516,7 @@ def page_product_records(resolved: DataFrame, shops: DataFrame) -> DataFrame:
         "shop_id",
         F.col("shop_name").alias("brand"),
         "product_name",
-        F.substring("description", 1, 1000).alias("description_raw"),
+        F.substring("description", 1, DESCRIPTION_CHARS).alias("description_raw"),
         "current_price",
         F.lit(None).cast("double").alias("rating_avg"),
         F.lit(0).cast("bigint").alias("reviews_count"),

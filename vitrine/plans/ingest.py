@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import answers as an
 from vitrine.operators import crawl as cr
 from vitrine.operators import enrich as en
 from vitrine.operators import ingest as ig
@@ -123,14 +124,15 @@ def footwear_keyword_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, root: str, shops: DataFrame | None = None, crawl: str = "crawl_responses",
                 keep: Sequence[str] = ()):
-    """Feed items, sitemap links, page records and the footwear candidates. Each is
-    extracted once and written down; the crawl's bodies are never kept."""
-    resolved = _resolved(spark, root, crawl)
+    """Feed items, sitemap links, page records and the footwear candidates. Every
+    body of the crawl is read once, where it lies, and is neither shuffled nor kept."""
+    responses = read_table(spark, root, crawl)
     shops = read_table(spark, root, "shops") if shops is None else shops
-    feed = snapshot(cr.feed_items(shops, resolved), "feed-items")
-    sitemap = snapshot(cr.sitemap_links(shops, resolved), "sitemap-links")
-    records = snapshot(cr.page_product_records(resolved, shops), "page-records")
-    links = snapshot(cr.collection_links(resolved, shops), "listing-links")
+    feed = snapshot(an.feed_items(shops, snapshot(an.read_feeds(responses), "feed-answers")), "feed-items")
+    sitemap = snapshot(an.sitemap_links(shops, an.read_sitemaps(responses)), "sitemap-links")
+    pages = snapshot(an.first_answers(snapshot(an.read_pages(responses), "page-answers")), "pages")
+    records = snapshot(an.page_records(pages, shops), "page-records")
+    links = snapshot(cr.product_links(pages, shops), "listing-links")
     return feed, sitemap, records, ig.fallback_candidates(shops, feed, sitemap, links, records, keep=keep)
 
 
