@@ -21,10 +21,10 @@ from vitrine.llm.frames import saved
 from vitrine.llm.linking import connected_components, link_within_buckets
 
 MIN_COSINE = 0.98
-# At cosine 0.98 two vectors share a bucket of one table with chance 0.43, and one
-# of some table with chance 0.9999; at cosine 0.2 of one table with chance 0.002.
-TABLES = 16
-PROJECTIONS = 10
+# At cosine 0.98 two vectors share a bucket of one table with chance 0.26, and one
+# of some table with chance 0.9999; at cosine 0.2 one of some table with chance 0.001.
+TABLES = 32
+PROJECTIONS = 16
 STEP = 2.0
 
 
