@@ -226,3 +226,16 @@ def test_writers_never_replace_existing_output(spark, tmp_path):
     with pytest.raises(AnalysisException):
         exports.export_catalog_csv(row, path)
     assert exports.export_catalog_csv(row, str(tmp_path / "export2")).count() == 1
+
+
+def test_persona_values_keep_their_order_and_numbers(spark):
+    # Made-up personas.
+    texts = ['{"traits_personnalite": {"b": 1.0, "a": [1, "x \\u00e9 y"]}, "style_vie": 2.50, "occasion_port": null}',
+             '{"style_vie": [1], "style_vie": { "z" : "a  b" }, "nom_persona": "1.0", "traits_personnalite": true}', "[1]"]
+    products = spark.createDataFrame(list(enumerate(texts)), "product_id long, persona_json string")
+    got = {r["product_id"]: tuple(r)[1:] for r in rep.persona_fields(products).collect()}
+    assert got == {
+        0: ("ok", "Target User", "2.5", '{"b":1.0,"a":[1,"x é y"]}', "null"),
+        1: ("ok", "1.0", '{"z":"a  b"}', "true", "any occasion"),
+        2: ("malformed", None, None, None, None),
+    }

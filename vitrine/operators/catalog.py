@@ -35,8 +35,8 @@ def scored_set(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reporting view and facets
 
-def catalog_view(products: DataFrame) -> DataFrame:
-    """The dashboard's view of every product row.
+def catalog_view(products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The dashboard's view of every product row; ``keep`` names further columns to pass on.
 
     Missing or NaN prices, ratings and scores read as 0, missing reviews and
     clusters as 0; adds the in-stock flag, the score tier, the price band and
@@ -61,16 +61,13 @@ def catalog_view(products: DataFrame) -> DataFrame:
         "pca_x",
         "pca_y",
         "predicted_success",
+        *keep,
     )
 
 
-def facet_predicate(brands: Sequence[str] = (), price_min: float | None = None,
-                    price_max: float | None = None, min_score: float = 0.0,
-                    clusters: Sequence[int] = (), in_stock_only: bool = False) -> Column:
-    """The AND of the five dashboard facets over catalog-view columns.
-
-    Bounds are inclusive; an empty list or a NULL bound means no restriction.
-    """
+def _facets(brands: Sequence[str] = (), price_min: float | None = None,
+            price_max: float | None = None, min_score: float = 0.0,
+            clusters: Sequence[int] = (), in_stock_only: bool = False) -> Column:
     cond = F.lit(True)
     if brands:
         cond = cond & F.col("brand").isin(list(brands))
@@ -84,14 +81,22 @@ def facet_predicate(brands: Sequence[str] = (), price_min: float | None = None,
         cond = cond & F.col("cluster_id").isin([int(c) for c in clusters])
     if in_stock_only:
         cond = cond & (F.col("in_stock") == F.lit(1))
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def facet_predicate(**facets) -> Column:
+    """The AND of the five dashboard facets (those of ``facet_filter``) over catalog-view columns.
+
+    Bounds are inclusive; an empty list or a NULL bound means no restriction.
+    """
+    return F.coalesce(_facets(**facets), F.lit(False))
 
 
 def facet_filter(view: DataFrame, brands: Sequence[str] = (), price_min: float | None = None,
                  price_max: float | None = None, min_score: float = 0.0,
                  clusters: Sequence[int] = (), in_stock_only: bool = False) -> DataFrame:
     """Rows of the reporting view that meet all five facets."""
-    return view.where(facet_predicate(brands, price_min, price_max, min_score, clusters, in_stock_only))
+    return view.where(_facets(brands, price_min, price_max, min_score, clusters, in_stock_only))
 
 
 def text_search(view: DataFrame, pattern: str) -> DataFrame:

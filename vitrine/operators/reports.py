@@ -21,26 +21,28 @@ from vitrine.sources.tables import snapshot
 # Headline figures
 
 
-def _kpi_aggregates(view: DataFrame, facets: dict | None, approx: bool) -> list:
-    aggs = [
-        F.count(F.lit(1)).alias("products"),
-        F.avg("ml_score").alias("mean_score"),
-        (F.approx_count_distinct("brand", 0.01) if approx else F.count_distinct("brand")).alias("brands"),
-        F.count_distinct("cluster_id").alias("clusters"),
-        F.count_if(F.col("ml_score") >= F.lit(90.0)).alias("masterpiece"),
-        F.coalesce(F.sum("in_stock"), F.lit(0)).cast("bigint").alias("in_stock"),
-        F.count_if(facet_predicate(**(facets or {}))).alias("faceted"),
-    ]
-    if approx:
-        aggs.append(F.percentile_approx("current_price", 0.5, 10000).alias("median_price"))
-    return aggs
-
-
 def _kpi_frame(view: DataFrame, facets: dict | None, approx: bool) -> DataFrame:
-    row = view.agg(*_kpi_aggregates(view, facets, approx))
-    if not approx:
+    sums = {
+        "products": F.count(F.lit(1)),
+        "score": F.sum("ml_score"),
+        "masterpiece": F.count_if(F.col("ml_score") >= F.lit(90.0)),
+        "in_stock": F.coalesce(F.sum("in_stock"), F.lit(0)).cast("bigint"),
+        "faceted": F.count_if(facet_predicate(**(facets or {}))),
+    }
+    if approx:
+        row = view.agg(
+            *[total.alias(name) for name, total in sums.items()],
+            F.approx_count_distinct("brand", 0.01).alias("brands"), F.count_distinct("cluster_id").alias("clusters"),
+            F.percentile_approx("current_price", 0.5, 10000).alias("median_price"))
+    else:
+        # Distinct values are counted over one row per brand and cluster, not over the catalog.
+        groups = view.groupBy("brand", "cluster_id").agg(*[total.alias(name) for name, total in sums.items()])
+        row = groups.agg(
+            *[(F.sum(name) if name == "score" else F.coalesce(F.sum(name), F.lit(0))).alias(name) for name in sums],
+            F.count_distinct("brand").alias("brands"), F.count_distinct("cluster_id").alias("clusters"))
         median = exact_quantiles(view, "current_price", [0.5])[0]
         row = row.withColumn("median_price", F.lit(median).cast("double"))
+    row = row.withColumn("mean_score", F.try_divide("score", "products"))
     return row.select(
         "products",
         "mean_score",
@@ -424,7 +426,12 @@ def product_detail(view: DataFrame, products: DataFrame, product_id: int) -> Dat
         "product_id", "product_name", "brand", "predicted_success", "material", "sole_type",
         "closure", "gender", "image_url_main",
     )
-    return v.join(p, "product_id").select(
+    return product_profile(v.join(p, "product_id"))
+
+
+def product_profile(rows: DataFrame) -> DataFrame:
+    """The profile columns of rows that have both view and stored columns."""
+    return rows.select(
         "product_id", "product_name", "brand", "ml_score",
         F.when(F.col("ml_score") >= F.lit(70.0), "High").otherwise("Mid").alias("tier"),
         "predicted_success", "rating_avg", "current_price", "material", "sole_type", "closure",
@@ -508,16 +515,19 @@ def persona_fields(products: DataFrame) -> DataFrame:
     status = F.when(raw.isNull() | (raw == F.lit("")), "missing").when(is_obj, "ok").otherwise("malformed")
     keys = {"audience": ("nom_persona", "Target User"), "lifestyle": ("style_vie", "N/A"),
             "traits": ("traits_personnalite", "N/A"), "occasion": ("occasion_port", "any occasion")}
+    # The last field of each name as it is written: the variant sorts keys and shortens numbers.
+    written = F.map_entries(F.from_json(raw, "map<string,string>"))
     staged = parsed.select(
-        "product_id", status.alias("status"),
+        "product_id", status.alias("status"), F.when(is_obj, written).alias("_written"),
         *[F.variant_get("_v", f"$['{key}']", "variant").alias(f"_{name}") for name, (key, _) in keys.items()],
     )
 
-    def field(name: str, default: str):
+    def field(name: str, key: str, default: str):
         f = F.col(f"_{name}")
+        last = F.try_element_at(F.filter("_written", lambda e: e["key"] == F.lit(key)), F.lit(-1))["value"]
         text = F.when(F.schema_of_variant(f) == F.lit("STRING"), F.variant_get(f, "$", "string")).otherwise(
-            F.to_json(f)
+            F.coalesce(F.get_json_object(last, "$"), F.to_json(f))
         )
         return F.when(F.col("status") == "ok", F.when(f.isNull(), F.lit(default)).otherwise(text))
 
-    return staged.select("product_id", "status", *[field(name, d).alias(name) for name, (_, d) in keys.items()])
+    return staged.select("product_id", "status", *[field(name, *of).alias(name) for name, of in keys.items()])

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators import browse
 from vitrine.operators import catalog as cat
 from vitrine.operators import market
 from vitrine.operators import reports as rep
+from vitrine.session import scratch_path
 from vitrine.sources.tables import read_table
 
 
@@ -47,6 +49,30 @@ def text_search(spark: SparkSession, root: str, pattern: str = "boot", **facets)
     return cat.text_search(_faceted(spark, root, **facets), pattern)
 
 
+def stored_shelves(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog stored in the layout for browsing."""
+    path = scratch_path(spark, "shelves")
+    browse.write_shelves(_products(spark, root), path)
+    return browse.read_shelves(spark, path)
+
+
+def stored_text_index(spark: SparkSession, root: str) -> DataFrame:
+    """The stored index of the catalog's names and brands."""
+    path = scratch_path(spark, "text-index")
+    browse.write_text_index(_products(spark, root), path)
+    return browse.read_text_index(spark, path)
+
+
+def browse_catalog(spark: SparkSession, root: str, **facets) -> DataFrame:
+    """``facet_filter`` over the catalog stored for browsing."""
+    return browse.facet_filter(stored_shelves(spark, root), **facets)
+
+
+def indexed_text_search(spark: SparkSession, root: str, pattern: str = "boot") -> DataFrame:
+    """``text_search`` by the index of names and brands."""
+    return browse.text_search(stored_shelves(spark, root), stored_text_index(spark, root), pattern)
+
+
 def catalog_kpis(spark: SparkSession, root: str, facets: dict | None = None) -> DataFrame:
     """One row of headline figures over the whole view, plus the faceted count."""
     return rep.catalog_kpis(_view(spark, root), facets)
