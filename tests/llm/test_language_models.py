@@ -54,6 +54,28 @@ def test_word_chances_add_up(spark):
     assert weights.get(words[2], 0) == 0
 
 
+def test_chances_after_a_word_add_up(spark):
+    # Made-up insults: "you" comes before one in toxic texts and before ordinary words elsewhere.
+    texts = [(f"you grumblefoot {prose(k, 20)}" if k % 2 else f"you {prose(k, 20)} grumblefoot", k % 2 == 1) for k in range(120)]
+    weights = {r["term"]: r["weight"] for r in toxicity.expression_weights(spark.createDataFrame(texts, "text string, toxic boolean")).collect()}
+    words, pairs = toxicity.text_terms("you grumblefoot")
+    after_you = int(words[0]) << 32 | toxicity.ANY
+    after_you -= (after_you >> 63) << 64
+    assert weights[pairs[1]] + weights.get(words[1], 0) + weights[after_you] > 1
+    # What toxic texts give to the insult, they take from all other words after "you".
+    assert weights[after_you] < -1
+
+
+@pytest.mark.parametrize("common", [0, 1, 10])
+def test_common_and_rare_terms_count_alike(spark, monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", common)
+    docs = table(spark, [(k, f"foul text {k}") for k in range(300)] + [(k, "foul foul copy") for k in range(300, 400)]).repartition(3)
+    terms = [int(toxicity.text_terms(word)[0][0]) for word in ("foul", "copy")]
+    weights = spark.createDataFrame([(terms[0], 3.0, 500), (terms[1], 1.5, 100)], "term long, weight double, uses long")
+    got = toxicity.log_ratios(docs, weights).collect()
+    assert len(got) == 301 and sorted({round(r["ratio"], 9) for r in got}) == [1.0, 2.5]
+
+
 def brute_alignment(texts):
     """Links and groups of every text by comparing all of its tokens' byte ranges."""
     from sentencepiece import SentencePieceProcessor
