@@ -70,6 +70,14 @@ def test_recrawled_catalog(spark, sf001, runs):
     assert once.select("product_id").distinct().count() == once.count()
 
 
+def test_only_rows_with_an_update_are_joined(spark):
+    rows = spark.range(20000).selectExpr("id % 7 AS shop", "if(id % 11 = 0, null, cast(id AS string)) AS item", "id")
+    listed = rows.where("id % 100 = 3")
+    first, second = ig.parted(rows, listed, ["shop", "item"])
+    assert first.unionByName(second).exceptAll(rows).count() == 0 and first.count() + second.count() == 20000
+    assert second.join(listed, ["shop", "item"]).count() == 0 and listed.count() <= first.count() < 2200
+
+
 def test_recrawl_job(spark, sf0001):
     rows = ingest.recrawl_catalog(spark, sf0001)
     assert rows.count() == rows.select("shop_id", "external_product_id").distinct().count() > 0
