@@ -8,6 +8,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as cat
 from vitrine.operators import crawl as cr
@@ -16,6 +17,7 @@ from vitrine.operators import ingest as ig
 from vitrine.operators import reports as rep
 from vitrine.plans import ingest as ingest_plan
 from vitrine.plans import runs
+from vitrine.schemas import CATALOG_VIEW
 from vitrine.sources.tables import read_table
 
 
@@ -139,6 +141,20 @@ def test_export_round_trip(spark, tmp_path):
     assert len(list((tmp_path / "export").glob("*.csv"))) == 1
 
 
+def test_export_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    # Made-up names with every kind of line break, quotes at their ends, and a missing id.
+    names = ['a"\n"7', '"\n', '\r\n"x"', "one\rtwo", "\n\n", "é\u2028", "back\\", ' " ', "\t", ","] * 7
+    base = {f.name: None for f in CATALOG_VIEW}
+    rows = [tuple((base | {"product_id": i or None, "product_name": n, "ml_score": i / 7}).values()) for i, n in enumerate(names)]
+    monkeypatch.setattr(exports, "PART_ROWS", 9)
+    back = exports.export_catalog_csv(spark.createDataFrame(rows, CATALOG_VIEW).repartition(3), str(tmp_path / "export"))
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 1
+    assert max(r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()) <= 9
+    plain = spark.read.schema(CATALOG_VIEW).csv(str(tmp_path / "export"), header=True, multiLine=True, escape='"', lineSep="\n")
+    assert sorted(map(repr, map(tuple, plain.collect()))) == sorted(map(repr, rows))
+
+
 def test_cluster_rank_ties(spark):
     # Made-up view rows: scores 5, 5, 1 in one cluster.
     view = spark.createDataFrame([(1, 0, 5.0), (2, 0, 5.0), (3, 0, 1.0), (4, 1, 7.0)],
